@@ -152,13 +152,13 @@ def mining_counts(ctx: JobContext, baskets: DataFrame, level: int | None = None)
                          F.greatest(count, F.lit(int(ctx.min_count_floor))).cast("bigint").alias("min_count"))
 
 
-def itemset_mining_job(ctx: JobContext, envs=None, windows=config.WINDOWS) -> DataFrame:
+def itemset_mining_job(ctx: JobContext, envs=None, windows=config.WINDOWS, runs=None) -> DataFrame:
     """Mine each (env, window) at its policy count and store itemset text.
 
-    Runs already complete for the run date are not mined again.
+    Runs already complete for the run date are not mined again.  ``runs``
+    (a list of run keys) overrides the envs-by-windows grid.
     """
-    envs = ctx.envs(envs)
-    runs = _window_runs(envs, windows)
+    runs = list(runs) if runs is not None else _window_runs(ctx.envs(envs), windows)
     todo = [r for r in runs if not ctx.store.is_complete("itemsets", ctx.run_date, r)]
     if todo:
         baskets = _stored_baskets(ctx, todo).persist()

@@ -21,6 +21,7 @@ from cartwheel.session import fresh_dir
 from cartwheel.sources import formats, parsers
 from cartwheel.sources.tables import latest_snapshot_rows as _latest_snapshot_rows
 from cartwheel.sources.tables import union_sources
+from cartwheel.streaming import orders as streams
 
 AS_OF = config.DEFAULT_AS_OF
 ITEMSET_COLS = ["env", "window_days", "items", "freq"]
@@ -552,7 +553,7 @@ def completed_run_skip(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
     envs = ctx.envs(envs)
     runs = jobs._window_runs(envs, windows)
     first, broken = runs[1:], runs[0]
-    jobs.itemset_mining_job(ctx, sorted({dict(r)["env"] for r in first}), windows)
+    jobs.itemset_mining_job(ctx, runs=first)
     half = f"{ctx.store.stage_dir('itemsets', ctx.run_date)}/_attempts/interrupted"
     e, w = (v for _, v in broken)
     ctx.spark.createDataFrame([("{1}: 1", e, w)], "value string, env string, window_days int") \
@@ -600,3 +601,47 @@ def basket_recommendations(spark: SparkSession, root: str, as_of=AS_OF, min_coun
     recent = b.where(F.col("window_days") == 7)
     return recommend.recommend(recent, rules, singles)
 
+
+
+# ---------------------------------------------------------------- streams
+
+def _resolved_stream(spark, root, lines_source, as_of, run_date, files_per_batch):
+    inp = _inputs(spark, root, as_of, run_date)
+    raw = streams.line_stream(spark, lines_source or f"{root.rstrip('/')}/detail_lines.parquet",
+                              files_per_batch)
+    return streams.resolved_stream(raw, inp.headers(), inp.skus(), inp.items(), as_of, inp.run_date)
+
+
+def stream_order_items(spark: SparkSession, root: str, as_of=AS_OF, run_date=None,
+                       lines_source: str | None = None, work_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Order items resolved continuously from streamed order lines.
+
+    ``work_dir`` keeps the sink and checkpoint; calling again with the same
+    folder resumes from the checkpoint and processes only new files.
+    """
+    work = work_dir or fresh_dir(spark, "stream-order-items")
+    resolved = _resolved_stream(spark, root, lines_source, as_of, run_date, files_per_batch)
+    streams.stream_order_items(resolved, f"{work}/sink", f"{work}/checkpoint")
+    return spark.read.schema("env string, order_id bigint, item_id bigint, created_at timestamp_ntz") \
+        .parquet(f"{work}/sink")
+
+
+def stream_baskets(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
+                   lines_source: str | None = None, work_dir: str | None = None,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Per-order baskets kept as streaming state while order lines arrive."""
+    work = work_dir or fresh_dir(spark, "stream-baskets")
+    resolved = _resolved_stream(spark, root, lines_source, as_of, None, files_per_batch)
+    streams.stream_baskets(resolved, as_of, f"{work}/log", f"{work}/checkpoint", windows)
+    return streams.current_baskets(spark, f"{work}/log")
+
+
+def stream_pair_counts(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
+                       lines_source: str | None = None, work_dir: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Running counts of item pairs bought in the same order."""
+    work = work_dir or fresh_dir(spark, "stream-pairs")
+    resolved = _resolved_stream(spark, root, lines_source, as_of, None, files_per_batch)
+    streams.stream_order_pairs(resolved, as_of, f"{work}/pairs", f"{work}/checkpoint", windows)
+    return streams.pair_counts(spark, f"{work}/pairs")
