@@ -15,7 +15,7 @@ from cartwheel import config
 
 _LONG_PATTERN = r"^[+-]?[0-9]+$"
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction such as '.0'.
-_WALLCLOCK_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,9})?)$"
+_WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,9})?$"
 
 
 def col_of(c: Column | str) -> Column:
@@ -79,17 +79,16 @@ def parse_long(text: Column) -> Column:
 def parse_wallclock(text: Column) -> Column:
     """Wall-clock 'yyyy-MM-dd HH:mm:ss[.f]' as TIMESTAMP_NTZ; NULL if invalid.
 
-    Calendar checks (month 13, February 30, hour 24, '0000-00-00 ...') give
-    NULL instead of an error, whatever the session's ANSI setting.
+    One pattern check, then fixed-width fields.  Calendar checks (month 13,
+    February 30, hour 24, '0000-00-00 ...') give NULL instead of an error,
+    whatever the session's ANSI setting.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _WALLCLOCK_PATTERN, i)
-
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(16,6)"))
-    seconds_ok = part(6).substr(1, 2).cast("int") < 60
-    return F.when(text.rlike(_WALLCLOCK_PATTERN) & seconds_ok, ts)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                  F.substring(text, 18, 12).cast("decimal(16,6)"))
+    return F.when(text.rlike(_WALLCLOCK_PATTERN), ts)
 
 
 def parse_list(text: Column, sep: str = ",", strip_braces: bool = False) -> Column:

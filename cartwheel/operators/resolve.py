@@ -81,12 +81,46 @@ def resolve_by_name(joined: DataFrame, items: DataFrame, scope_tenant: bool = Fa
     return no_sku.join(dim, keys, "inner").select(*ORDER_ITEM_COLS)
 
 
+def resolution_dimension(skus: DataFrame, items: DataFrame, scope_tenant: bool = False) -> DataFrame:
+    """One lookup for both routes: (env, sku_id, name_key, tenant_key, item_id).
+
+    SKU rows carry ``sku_id`` and a NULL name; name rows carry the item name
+    and a NULL SKU.  A line matches with null-safe equality on both keys, so
+    a SKU line only meets SKU rows and a line without SKU only name rows.
+    """
+    by_sku = skus.select("env", "sku_id", F.lit(None).cast("string").alias("name_key"),
+                         F.lit(None).cast("bigint").alias("tenant_key"), "item_id")
+    by_name = items.select("env", F.lit(None).cast("bigint").alias("sku_id"),
+                           F.col("item_name").alias("name_key"),
+                           (F.col("tenant_id") if scope_tenant else F.lit(None).cast("bigint"))
+                           .alias("tenant_key"), "item_id")
+    if scope_tenant:
+        by_name = by_name.where(F.col("tenant_key").isNotNull())
+    return by_sku.unionByName(by_name)
+
+
 def resolve_order_items(joined: DataFrame, skus: DataFrame, items: DataFrame,
                         scope_tenant: bool = False,
                         max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """UNION ALL of SKU and name resolution; duplicates survive until baskets."""
-    return resolve_by_sku(joined, skus, max_broadcast_rows).unionByName(
-        resolve_by_name(joined, items, scope_tenant, max_broadcast_rows))
+    """UNION ALL of SKU and name resolution; duplicates survive until baskets.
+
+    Computed as one join of each line against :func:`resolution_dimension`,
+    so the lines are scanned and parsed once for both routes.
+    """
+    dim = bounded_broadcast(resolution_dimension(skus, items, scope_tenant), max_broadcast_rows)
+    no_sku = F.col("sku_id").isNull()
+    lines = joined.select(
+        "env", "order_id", "created_at", "sku_id",
+        F.when(no_sku, F.col("listed_name")).alias("name_key"),
+        (F.when(no_sku, F.col("tenant_id")) if scope_tenant else F.lit(None).cast("bigint"))
+        .alias("tenant_key"))
+    if scope_tenant:
+        lines = lines.where(~no_sku | F.col("tenant_key").isNotNull())
+    on = [lines["env"] == dim["env"], lines["sku_id"].eqNullSafe(dim["sku_id"]),
+          lines["name_key"].eqNullSafe(dim["name_key"]),
+          lines["tenant_key"].eqNullSafe(dim["tenant_key"])]
+    return lines.join(dim, on, "inner").select(
+        lines["env"], lines["order_id"], dim["item_id"], lines["created_at"])
 
 
 def unresolved_lines(joined: DataFrame, skus: DataFrame, items: DataFrame) -> DataFrame:

@@ -31,9 +31,12 @@ class Inputs:
         if self.run_date is None:
             self.run_date = to_date(self.as_of)
 
+    # Order snapshots are the large inputs whose lines are parsed row by row.
+    SPREAD = ("header_lines", "detail_lines")
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, spread=name in self.SPREAD)
         return self._cache[name]
 
     def headers(self) -> DataFrame:

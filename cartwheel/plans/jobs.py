@@ -308,12 +308,9 @@ def item_group_job(ctx: JobContext, envs=None, windows=config.WINDOWS, sharded:
         formats.write_item_group_lines(lines, f"{path}/lines")
         groups.write.partitionBy("env", "window_days").parquet(f"{path}/rows")
         if not sharded:
-            for e in envs:
-                for w in windows:
-                    rows = publish.served_group_rows(
-                        groups.where((F.col("env") == e) & (F.col("window_days") == int(w))),
-                        F.lit(routes[e]))
-                    ctx.serving.replace_groups(routes[e], e, int(w), rows)
+            table = F.create_map(*[x for e in envs for x in (F.lit(e), F.lit(routes[e]))])[F.col("env")]
+            ctx.serving.replace_groups([(routes[e], e, int(w)) for e in envs for w in windows],
+                                       publish.served_group_rows(groups, table))
 
     ctx.store.commit(stage, ctx.run_date, runs, write)
     groups.unpersist()
@@ -348,9 +345,7 @@ def tenant_rule_job(ctx: JobContext, envs=None) -> DataFrame:
 
     def write(path: str) -> None:
         formats.write_tenant_rules(rows, path)
-        for e in envs:
-            ctx.serving.replace_rules(e, config.RULE_WINDOW,
-                                      publish.served_rule_rows(rows.where(F.col("env") == e)))
+        ctx.serving.replace_rules([(e, config.RULE_WINDOW) for e in envs], publish.served_rule_rows(rows))
 
     ctx.store.commit("tenant_rules", ctx.run_date, runs, write)
     rows.unpersist()

@@ -206,17 +206,21 @@ def pruned_itemsets(spark: SparkSession, root: str, as_of=AS_OF, min_count: int
     return _pruned(_inputs(spark, root, as_of), min_count, target, trigger)
 
 
-def approx_item_support(spark: SparkSession, root: str, as_of=AS_OF,
-                        windows=config.WINDOWS) -> DataFrame:
-    """Estimated number of baskets holding each item, per (env, window).
-
-    Straight from the order items: each (window, item) keeps a mergeable
-    distinct-count sketch of order ids, so no basket is built.
+def approx_item_support(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
+                        rsd: float | None = None) -> DataFrame:
+    """Number of baskets holding each item, per (env, window), without building baskets.
+
+    By default the count is exact: a distinct count of order ids, which Spark
+    plans as two aggregations with map-side de-duplication.  With ``rsd`` a
+    HyperLogLog sketch of that relative error is kept per item instead, whose
+    memory does not grow with the item's orders.
     """
     inp = _inputs(spark, root, as_of)
     tagged = basket_ops.window_membership(_order_items(inp), as_of, windows)
+    count = (F.count_distinct("order_id") if rsd is None
+             else F.approx_count_distinct("order_id", rsd=rsd))
     return (tagged.groupBy("env", "window_days", "item_id")
-            .agg(F.approx_count_distinct("order_id", rsd=0.01).cast("bigint").alias("est_baskets")))
+            .agg(count.cast("bigint").alias("est_baskets")))
 
 
 def support_for_budget(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,

@@ -45,8 +45,14 @@ class ServingTables:
             lambda: self.spark.createDataFrame([], published.schema))
         return kept.unionByName(slices.select(*published.columns))
 
-    def _replace(self, stage: str, keys: tuple, rows: DataFrame) -> None:
-        self.store.commit(stage, None, [keys], lambda path: rows.write.parquet(path))
+    def _replace(self, stage: str, key_names: list[str], slices: list[tuple], rows: DataFrame) -> None:
+        """One partitioned write for every slice, then one completion marker per slice.
+
+        A slice without rows still gets its marker, which empties it.
+        """
+        runs = [tuple(zip(key_names, (str(v) for v in sl))) for sl in slices]
+        self.store.commit(stage, None, runs,
+                          lambda path: rows.write.partitionBy(*key_names).parquet(path))
 
     def groups(self) -> DataFrame:
         return self._overlay("serving_groups", GROUP_SLICE_KEYS, self.published_groups)
@@ -54,15 +60,13 @@ class ServingTables:
     def rules(self) -> DataFrame:
         return self._overlay("serving_rules", RULE_SLICE_KEYS, self.published_rules)
 
-    def replace_groups(self, table_name: str, env: str, window_days: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole (table, env, window) slice of the slot tables."""
-        keys = (("table_name", table_name), ("env", env), ("timefield", str(window_days)))
-        self._replace("serving_groups", keys, rows.select(*GROUP_COLS))
+    def replace_groups(self, slices: list[tuple[str, str, int]], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of each (table, env, window) slice listed."""
+        self._replace("serving_groups", GROUP_SLICE_KEYS, slices, rows.select(*GROUP_COLS))
 
-    def replace_rules(self, env: str, window_days: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole (env, window) slice of the rule table."""
-        keys = (("env", env), ("timefield", str(window_days)))
-        self._replace("serving_rules", keys, rows.select(*RULE_COLS))
+    def replace_rules(self, slices: list[tuple[str, int]], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of each (env, window) rule slice listed."""
+        self._replace("serving_rules", RULE_SLICE_KEYS, slices, rows.select(*RULE_COLS))
 
     # ------------------------------------------------------------ pointer
     def pointer(self) -> DataFrame:

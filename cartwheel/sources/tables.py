@@ -16,9 +16,21 @@ RAW_SCHEMA = StructType([
 ])
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table stored as ``<root>/<name>.parquet``.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores (a single large row group, say) is spread round-robin over the
+    cores, so the typed projection that follows runs in parallel (the row
+    filters still run at the scan, where the snapshot date is pushed down).
+    A scan with enough splits is left as it is, without a shuffle.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def latest_snapshot_rows(header_lines: DataFrame, detail_lines: DataFrame) -> DataFrame:
