@@ -76,19 +76,17 @@ def parse_long(text: Column) -> Column:
     return F.when(text.rlike(_LONG_PATTERN), text.try_cast("bigint"))
 
 
-def parse_wallclock(text: Column) -> Column:
+def parse_wallclock(text: Column, shape_checked: bool = False) -> Column:
     """Wall-clock 'yyyy-MM-dd HH:mm:ss[.f]' as TIMESTAMP_NTZ; NULL if invalid.
 
-    One pattern check, then fixed-width fields.  Calendar checks (month 13,
-    February 30, hour 24, '0000-00-00 ...') give NULL instead of an error,
-    whatever the session's ANSI setting.
+    The text must have exactly that shape (checked here unless the caller
+    already did); Spark's own time-zone-free cast then rejects impossible
+    dates and times (month 13, February 30, hour 24, '0000-00-00 ...') with
+    NULL, whatever the session's ANSI setting.  Digits beyond microseconds
+    are truncated.
     """
-    def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                                  F.substring(text, 18, 12).cast("decimal(16,6)"))
-    return F.when(text.rlike(_WALLCLOCK_PATTERN), ts)
+    ts = text.try_cast("timestamp_ntz")
+    return ts if shape_checked else F.when(text.rlike(_WALLCLOCK_PATTERN), ts)
 
 
 def parse_list(text: Column, sep: str = ",", strip_braces: bool = False) -> Column:

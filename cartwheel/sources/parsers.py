@@ -22,6 +22,14 @@ LINE_FIELDS = 5
 SKU_MIN_FIELDS = 6
 ITEM_MIN_FIELDS = 8
 
+# Whole-line shapes of a good header and a good order line: field count, id
+# and time formats in one pattern, so the hot path runs one match per line.
+_ID = r"[+-]?[0-9]+"
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,9})?"
+_ANY = "[^\u0001]*"
+HEADER_SHAPE = f"^{_ID}\u0001{_TIME}$"
+LINE_SHAPE = f"^{_TIME}\u0001{_ANY}\u0001{_ID}\u0001(?:null|{_ID})\u0001{_ANY}$"
+
 
 def _first_failure(*checks: tuple[Column, str]) -> Column:
     """Name of the first failing check, NULL when every check passes."""
@@ -104,17 +112,36 @@ def classify_items(item_lines: DataFrame) -> DataFrame:
 
 
 def order_headers(header_lines: DataFrame, run_date=None) -> DataFrame:
-    """Typed headers of one snapshot (all snapshots when ``run_date`` is None)."""
-    return (classify_headers(header_lines, run_date).where(F.col("reason").isNull())
-            .select("env", "order_id", "created_at"))
+    """Typed headers of one snapshot (all snapshots when ``run_date`` is None).
+
+    Keeps exactly the rows :func:`classify_headers` accepts: one pattern
+    checks the shape, the typed values catch overflow and impossible dates.
+    """
+    f = split_fields("line")
+    typed = _for_run(header_lines, run_date).where(F.col("line").rlike(HEADER_SHAPE)).select(
+        "env", F.get(f, 0).try_cast("bigint").alias("order_id"),
+        parse_wallclock(F.get(f, 1), shape_checked=True).alias("created_at"))
+    return typed.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
 
 
 def order_lines(detail_lines: DataFrame, run_date=None) -> DataFrame:
-    """Typed order lines; ``sku_id`` is NULL exactly for lines sold without a SKU."""
-    return (classify_lines(detail_lines, run_date).where(F.col("reason").isNull())
-            .select("env", "created_at", "tenant_id", "order_id",
-                    F.when(~F.col("no_sku"), F.col("sku_id")).alias("sku_id"),
-                    "listed_name"))
+    """Typed order lines; ``sku_id`` is NULL exactly for lines sold without a SKU.
+
+    Keeps exactly the rows :func:`classify_lines` accepts, with one pattern
+    match per line for the shape.
+    """
+    f = split_fields("line")
+    sku_text = F.get(f, 3)
+    typed = _for_run(detail_lines, run_date).where(F.col("line").rlike(LINE_SHAPE)).select(
+        "env", parse_wallclock(F.get(f, 0), shape_checked=True).alias("created_at"),
+        parse_long(F.get(f, 1)).alias("tenant_id"),
+        F.get(f, 2).try_cast("bigint").alias("order_id"),
+        (sku_text == "null").alias("no_sku"),
+        F.when(sku_text != "null", sku_text.try_cast("bigint")).alias("sku_id"),
+        F.get(f, 4).alias("listed_name"))
+    return (typed.where(F.col("created_at").isNotNull() & F.col("order_id").isNotNull()
+                        & (F.col("no_sku") | F.col("sku_id").isNotNull()))
+            .select("env", "created_at", "tenant_id", "order_id", "sku_id", "listed_name"))
 
 
 def catalogue_skus(sku_lines: DataFrame) -> DataFrame:
