@@ -16,7 +16,9 @@ def _plan(df) -> str:
 
 def test_snapshot_filter_is_pushed_to_scan(spark, root):
     plan = _plan(q.order_items(spark, root))
-    assert "PushedFilters: [IsNotNull(cdate), EqualTo(cdate" in plan
+    pushed = [line.split("PushedFilters: ", 1)[1] for line in plan.split("\n")
+              if "detail_lines" in line and "PushedFilters" in line]
+    assert pushed and "EqualTo(cdate,2026-12-02)" in pushed[0]
 
 
 def test_scans_read_only_needed_columns(spark, root):
