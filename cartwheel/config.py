@@ -48,9 +48,10 @@ MIN_CONFIDENCE = 0.1
 # Basket text is written in at most this many files per (env, window).
 BASKET_FILES = 20
 
-# Largest dimension (rows) that is broadcast to every task; beyond it joins
-# shuffle both sides and rely on adaptive skew splitting.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension (rows) that is broadcast to every task (about 50 MB of
+# narrow catalogue rows); beyond it joins shuffle both sides and rely on
+# adaptive skew splitting.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def size_trigger(window_days: int) -> int:

@@ -23,6 +23,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 from cartwheel import config
 from cartwheel.operators.baskets import basket_counts
 from cartwheel.operators.joins import bounded_broadcast
+from cartwheel.session import materialize
 
 _SEP = "\u0001"
 
@@ -90,17 +91,21 @@ def frequent_itemsets(baskets: DataFrame, min_count=2, num_partitions: int | Non
     """Every itemset contained in at least ``min_count`` baskets of its group.
 
     Returns (env, window_days, items ascending, freq) with exact counts.  A
-    group whose minimum count exceeds its basket count yields no rows.
+    group whose minimum count exceeds its basket count yields no rows.  The
+    result is checkpointed in the shared folder: it feeds several later steps
+    (thresholds, pruning, rules), and a lost executor then re-reads it
+    instead of mining again.
     """
     spark = baskets.sparkSession
     plan = group_min_counts(baskets, min_count)
     by_count: dict[int, list[tuple[str, int]]] = defaultdict(list)
     for g, (_, m) in plan.items():
         by_count[m].append(g)
-    parts = []
+    parts, inputs = [], []
     for m, groups in sorted(by_count.items()):
         total = sum(plan[g][0] for g in groups)
         encoded = _encode(baskets.where(_group_filter(groups))).persist()
+        inputs.append(encoded)
         fp = FPGrowth(itemsCol="items", minSupport=(m - 0.5) / total, minConfidence=1.0)
         if num_partitions:
             fp = fp.setNumPartitions(num_partitions)
@@ -108,7 +113,10 @@ def frequent_itemsets(baskets: DataFrame, min_count=2, num_partitions: int | Non
         parts.append(_decode(model.freqItemsets))
     if not parts:
         return spark.createDataFrame([], ITEMSET_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+    result = materialize(reduce(DataFrame.unionByName, parts))
+    for encoded in inputs:
+        encoded.unpersist()
+    return result
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CONFIDENCE,
