@@ -18,7 +18,7 @@ N_SHARDS = 3
 
 
 def member_lookup(latest: DataFrame, keywords: DataFrame | None = None,
-                  max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                  max_broadcast_rows: int | None = None) -> DataFrame:
     """(env, item_id, tenant_id, keywords) of known items (non-null tenant)."""
     dim = latest.where(F.col("tenant_id").isNotNull()).select("env", "item_id", "tenant_id")
     if keywords is not None:

@@ -74,7 +74,7 @@ def _cut_han_runs(runs: DataFrame, lexicon: DataFrame, max_broadcast_rows: int)
 
 
 def item_tokens(names: DataFrame, lexicon: DataFrame,
-                max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = None) -> DataFrame:
     """(env, item_id, position, token, tags) for each token of each display name.
 
     ``names`` has (env, item_id, display_name).  Empty names give no rows, and

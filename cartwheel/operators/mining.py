@@ -120,7 +120,7 @@ def frequent_itemsets(baskets: DataFrame, min_count=2, num_partitions: int | Non
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CONFIDENCE,
-                      max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                      max_broadcast_rows: int | None = None) -> DataFrame:
     """Rules X => {y} with freq(X and y) / freq(X) >= min_confidence (inclusive).
 
     Built from the itemsets alone: every itemset of two or more items proposes

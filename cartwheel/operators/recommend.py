@@ -10,7 +10,7 @@ from cartwheel.operators.joins import bounded_broadcast
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, item_freq: DataFrame,
-              max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+              max_broadcast_rows: int | None = None) -> DataFrame:
     """(env, order_id, items, prediction) for every basket.
 
     A rule applies when its antecedent is a subset of the basket; the

@@ -49,7 +49,7 @@ def line_routing(lines: DataFrame, as_of, history_days: int = config.HISTORY_DAY
 
 
 def resolve_by_sku(joined: DataFrame, skus: DataFrame,
-                   max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                   max_broadcast_rows: int | None = None) -> DataFrame:
     """Lines with a SKU mapped to items through every SKU export.
 
     An unknown SKU gives no row and does not fall back to the name.
@@ -60,7 +60,7 @@ def resolve_by_sku(joined: DataFrame, skus: DataFrame,
 
 
 def resolve_by_name(joined: DataFrame, items: DataFrame, scope_tenant: bool = False,
-                    max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                    max_broadcast_rows: int | None = None) -> DataFrame:
     """Lines without a SKU mapped to every item of exactly the listed name.
 
     Names compare byte for byte, so an empty name matches an empty name.  By
@@ -101,7 +101,7 @@ def resolution_dimension(skus: DataFrame, items: DataFrame, scope_tenant: bool =
 
 def resolve_order_items(joined: DataFrame, skus: DataFrame, items: DataFrame,
                         scope_tenant: bool = False,
-                        max_broadcast_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                        max_broadcast_rows: int | None = None) -> DataFrame:
     """UNION ALL of SKU and name resolution; duplicates survive until baskets.
 
     Computed as one join of each line against :func:`resolution_dimension`,

@@ -33,3 +33,25 @@ def test_no_cartesian_or_python(spark, root, name):
     plan = _plan(getattr(q, name)(spark, root))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, (name, bad)
+
+
+@pytest.mark.parametrize("name", ["order_items", "attributed_itemsets", "basket_recommendations",
+                                  "item_keywords", "association_rules"])
+def test_shuffle_joins_give_the_same_rows(spark, root, name):
+    from compare import spark_rows
+    broadcast = spark_rows(getattr(q, name)(spark, root))
+    settings = {"cartwheel.broadcast.maxRows": "0", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Only tables with one row per run or per env may still be broadcast.
+        shuffled = spark_rows(getattr(q, name)(spark, root))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert broadcast == shuffled
