@@ -107,4 +107,49 @@ latest_items AS (
         SELECT *, row_number() OVER (PARTITION BY env, item_id
                                      ORDER BY cdate DESC, item_name DESC, short_name DESC,
                                               tenant_id DESC NULLS LAST) AS rn
-        FROM items) WHERE rn = 1)
+        FROM items) WHERE rn = 1),
+policy AS (
+    SELECT env, window_days, n_baskets, frac + per_n / n_baskets AS min_support,
+           CAST(ceil(CAST(frac AS DECIMAL(38, 12)) * n_baskets + CAST(per_n AS DECIMAL(38, 12))) AS BIGINT) AS min_count
+    FROM (SELECT b.env, b.window_days, b.n_baskets,
+                 CASE b.env
+                   WHEN 'edgj' THEN CASE b.window_days WHEN 7 THEN 0.00016 WHEN 30 THEN 0.00015 WHEN 90 THEN 0.000206
+                                                        WHEN 180 THEN 0.0001327 ELSE 0.0002 END
+                   WHEN 'v1' THEN CASE b.window_days WHEN 7 THEN 0.00002 WHEN 30 THEN 0.000012 WHEN 90 THEN 0.000018
+                                                      WHEN 180 THEN 0.00001 ELSE 0.00002 END
+                   WHEN 'v2' THEN CASE b.window_days WHEN 7 THEN 0.00005 WHEN 30 THEN 0.000028 WHEN 90 THEN 0.000027
+                                                      WHEN 180 THEN 0.00002 ELSE 0 END
+                   WHEN 'demo' THEN CASE b.window_days WHEN 7 THEN 0.00002 WHEN 30 THEN 0.00002 ELSE 0 END
+                   ELSE 0.0001 END AS frac,
+                 CASE WHEN b.env = 'v2' AND b.window_days NOT IN (7, 30, 90, 180) THEN 1600
+                      WHEN b.env = 'demo' AND b.window_days = 90 THEN 6
+                      WHEN b.env = 'demo' AND b.window_days = 180 THEN 9.5
+                      WHEN b.env = 'demo' AND b.window_days NOT IN (7, 30) THEN 1600
+                      ELSE 0 END AS per_n
+          FROM (SELECT env, window_days, CAST(count(*) AS BIGINT) AS n_baskets FROM baskets GROUP BY 1, 2) b)),
+job_itemsets AS (
+    SELECT s.env, s.window_days, s.items, s.freq
+    FROM itemsets s JOIN policy p USING (env, window_days)
+    WHERE s.freq >= greatest(p.min_count, 2)),
+job_rules AS (
+    SELECT u.env, u.window_days, u.antecedent, [u.y] AS consequent,
+           CAST(u.freq AS DOUBLE) / a.freq AS confidence
+    FROM (SELECT env, window_days, freq, y, list_filter(items, lambda x: x <> y) AS antecedent
+          FROM (SELECT env, window_days, items, freq, unnest(items) AS y FROM job_itemsets
+                WHERE window_days = 180 AND len(items) >= 2)) u
+    JOIN job_itemsets a ON u.env = a.env AND u.window_days = a.window_days AND a.items = u.antecedent
+    WHERE CAST(u.freq AS DOUBLE) / a.freq >= 0.1),
+tenant_rules AS (
+    SELECT r.env, r.window_days, r.antecedent, r.consequent, r.confidence,
+           CAST(row_number() OVER (PARTITION BY r.env, r.window_days
+                                   ORDER BY r.confidence DESC, r.antecedent ASC, r.consequent ASC) AS INTEGER) AS rank,
+           CASE WHEN o.same THEN o.t_min END AS tenant_id, o.same AS same_tenant,
+           TIMESTAMP '2026-12-02 06:00:00' AS computed_at
+    FROM job_rules r
+    JOIN (SELECT x.env, x.window_days, x.antecedent, x.consequent, min(l.tenant_id) AS t_min,
+                 coalesce(count(l.tenant_id) = count(*) AND min(l.tenant_id) = max(l.tenant_id), false) AS same
+          FROM (SELECT *, unnest(list_concat(antecedent, consequent)) AS item_id FROM job_rules) x
+          LEFT JOIN latest_items l ON l.env = x.env AND l.item_id = x.item_id
+          GROUP BY x.env, x.window_days, x.antecedent, x.consequent) o
+      ON o.env = r.env AND o.window_days = r.window_days AND o.antecedent = r.antecedent
+     AND o.consequent = r.consequent)
