@@ -19,13 +19,17 @@ N_SHARDS = 3
 
 def member_lookup(latest: DataFrame, keywords: DataFrame | None = None,
                   max_broadcast_rows: int | None = None) -> DataFrame:
-    """(env, item_id, tenant_id, keywords) of known items (non-null tenant)."""
-    dim = latest.where(F.col("tenant_id").isNotNull()).select("env", "item_id", "tenant_id")
+    """(env, item_id, tenant_id, keywords) of known items (non-null tenant).
+
+    Keywords are one row per item, so the left join keeps the known items'
+    row count, and the broadcast check counts those instead.
+    """
+    known = latest.where(F.col("tenant_id").isNotNull()).select("env", "item_id", "tenant_id")
     if keywords is not None:
-        dim = dim.join(keywords.select("env", "item_id", "keywords"), ["env", "item_id"], "left")
+        dim = known.join(keywords.select("env", "item_id", "keywords"), ["env", "item_id"], "left")
     else:
-        dim = dim.withColumn("keywords", F.lit(None).cast("array<string>"))
-    return bounded_broadcast(dim, max_broadcast_rows)
+        dim = known.withColumn("keywords", F.lit(None).cast("array<string>"))
+    return bounded_broadcast(dim, max_broadcast_rows, proof=known)
 
 
 def itemset_members(itemsets: DataFrame, lookup: DataFrame) -> DataFrame:
