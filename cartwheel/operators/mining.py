@@ -97,6 +97,9 @@ def frequent_itemsets(baskets: DataFrame, min_count=2, num_partitions: int | Non
     instead of mining again.
     """
     spark = baskets.sparkSession
+    owned_cache = not baskets.is_cached
+    if owned_cache:
+        baskets = baskets.persist()
     plan = group_min_counts(baskets, min_count)
     by_count: dict[int, list[tuple[str, int]]] = defaultdict(list)
     for g, (_, m) in plan.items():
@@ -111,11 +114,12 @@ def frequent_itemsets(baskets: DataFrame, min_count=2, num_partitions: int | Non
             fp = fp.setNumPartitions(num_partitions)
         model = fp.fit(encoded)
         parts.append(_decode(model.freqItemsets))
-    if not parts:
-        return spark.createDataFrame([], ITEMSET_SCHEMA)
-    result = materialize(reduce(DataFrame.unionByName, parts))
+    result = (materialize(reduce(DataFrame.unionByName, parts)) if parts
+              else spark.createDataFrame([], ITEMSET_SCHEMA))
     for encoded in inputs:
         encoded.unpersist()
+    if owned_cache:
+        baskets.unpersist()
     return result
 
 

@@ -17,7 +17,7 @@ from cartwheel.operators import (attribution, baskets as basket_ops, catalogue,
                                  mining, publish, ranking, recommend, resolve, support)
 from cartwheel.plans import jobs
 from cartwheel.plans.inputs import Inputs
-from cartwheel.session import fresh_dir
+from cartwheel.session import fresh_dir, materialize
 from cartwheel.sources import formats, parsers
 from cartwheel.sources.tables import latest_snapshot_rows as _latest_snapshot_rows
 from cartwheel.sources.tables import union_sources
@@ -136,8 +136,7 @@ def baskets(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS)
 # ---------------------------------------------------------------- mining
 
 def _itemsets(inp: Inputs, windows=config.WINDOWS, min_count=2) -> DataFrame:
-    b = _baskets(inp, windows).persist()
-    return mining.frequent_itemsets(b, min_count)
+    return mining.frequent_itemsets(_baskets(inp, windows), min_count)
 
 
 def frequent_itemsets(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
@@ -156,7 +155,10 @@ def run_counts(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDO
                min_count: int = 2) -> DataFrame:
     """Cutoff, basket count and itemset count per (env, window)."""
     b = _baskets(_inputs(spark, root, as_of), windows).persist()
-    return support.run_counts(basket_ops.basket_counts(b), mining.frequent_itemsets(b, min_count), as_of)
+    counts = materialize(basket_ops.basket_counts(b))
+    sets = mining.frequent_itemsets(b, min_count)
+    b.unpersist()
+    return support.run_counts(counts, sets, as_of)
 
 
 def support_policy(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
@@ -227,8 +229,10 @@ def support_for_budget(spark: SparkSession, root: str, as_of=AS_OF, windows=conf
                        budget: int = config.SIZE_TARGET, floor: int = 2) -> DataFrame:
     """Smallest basket count (>= floor) per (env, window) whose result fits ``budget``."""
     b = _baskets(_inputs(spark, root, as_of), windows).persist()
+    counts = materialize(basket_ops.basket_counts(b))
     sets = mining.frequent_itemsets(b, floor)
-    return support.support_for_budget(basket_ops.basket_counts(b), sets, budget, floor)
+    b.unpersist()
+    return support.support_for_budget(counts, sets, budget, floor)
 
 
 def mining_with_escalation(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
@@ -239,16 +243,17 @@ def mining_with_escalation(spark: SparkSession, root: str, as_of=AS_OF, windows=
     the itemset count of every level exactly.
     """
     b = _baskets(_inputs(spark, root, as_of), windows).persist()
-    counts = basket_ops.basket_counts(b)
+    counts = materialize(basket_ops.basket_counts(b))
     levels = None
     for level in range(4):
         p = support.support_policy(counts, level).select(
             "env", "window_days", F.lit(level).alias("level"),
             F.greatest("min_count", F.lit(int(min_count_floor))).cast("bigint").alias("min_count"))
         levels = p if levels is None else levels.unionByName(p)
-    levels = levels.persist()
+    levels = materialize(levels)
     base = levels.where(F.col("level") == 0).select("env", "window_days", "min_count")
     sets = mining.frequent_itemsets(b, base)
+    b.unpersist()
     return support.mining_with_escalation(support.counts_at_levels(sets, levels), budget)
 
 
@@ -524,53 +529,18 @@ def env_refresh_job(spark: SparkSession, root: str, as_of=AS_OF, env: str = "v1"
     return jobs.env_refresh(ctx, env)
 
 
-def restart_after_stop(spark: SparkSession, root: str, as_of=AS_OF, env: str = "v1",
-                       stop_after: str = "itemsets", level: int = 0, min_count_floor: int = 2,
-                       target: int = config.SIZE_TARGET, trigger: int | None = None) -> DataFrame:
-    """An env refresh cut short after ``stop_after`` and then resumed.
+def resume_env_refresh(spark: SparkSession, root: str, store_root: str, as_of=AS_OF, env: str = "v1",
+                       level: int = 0, min_count_floor: int = 2, target: int = config.SIZE_TARGET,
+                       trigger: int | None = None) -> DataFrame:
+    """Finish an env refresh in an existing store, redoing only incomplete stages.
 
-    The first attempt also leaves a half-written attempt of the next stage
-    behind, as a crash would; the resumed run must ignore it.
+    Stages whose runs are marked complete are skipped; a stage left half
+    written (files without markers) is written again from scratch.  The
+    result equals an uninterrupted :func:`env_refresh_job` for the same as_of.
     """
-    params = dict(level=level, min_count_floor=min_count_floor, target=target, trigger=trigger)
-    ctx = _job_ctx(spark, root, f"restart-{env}", as_of, **params)
-    try:
-        jobs.env_refresh(ctx, env, stop_after=stop_after)
-    except jobs.StageStop:
-        pass
-    half = f"{ctx.store.stage_dir('item_groups', ctx.run_date)}/_attempts/interrupted"
-    ctx.spark.createDataFrame([(env, 0)], "env string, window_days int").write.parquet(half)
-    resumed = jobs.JobContext(ctx.inputs, ctx.store, **params)
-    return jobs.env_refresh(resumed, env)
-
-
-def completed_run_skip(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
-                       windows=config.WINDOWS) -> DataFrame:
-    """Which mining runs a second nightly run skips, and which it redoes.
-
-    The first run mines every (env, window) but one, whose output is left
-    half-written (files without a completion marker).  The second run must
-    skip the complete runs and mine that one again.  Returns, per run, its
-    status in the second run and its stored itemset count.
-    """
-    ctx = _job_ctx(spark, root, "completed-run-skip", as_of)
-    envs = ctx.envs(envs)
-    runs = jobs._window_runs(envs, windows)
-    first, broken = runs[1:], runs[0]
-    jobs.itemset_mining_job(ctx, runs=first)
-    half = f"{ctx.store.stage_dir('itemsets', ctx.run_date)}/_attempts/interrupted"
-    e, w = (v for _, v in broken)
-    ctx.spark.createDataFrame([("{1}: 1", e, w)], "value string, env string, window_days int") \
-        .write.partitionBy("env", "window_days").text(half)
-    before = {tuple(v for _, v in r): ctx.store.is_complete("itemsets", ctx.run_date, r) for r in runs}
-    sets = jobs.itemset_mining_job(ctx, envs, windows)
-    status = spark.createDataFrame(
-        [(k[0], int(k[1]), "skipped" if done else "mined") for k, done in before.items()],
-        "env string, window_days int, status string")
-    counts = sets.groupBy("env", "window_days").agg(F.count(F.lit(1)).alias("n_itemsets"))
-    return (status.join(counts, ["env", "window_days"], "left")
-            .select("env", "window_days", "status",
-                    F.coalesce("n_itemsets", F.lit(0)).cast("bigint").alias("n_itemsets")))
+    ctx = jobs.JobContext.open(spark, root, store_root, as_of, level=level,
+                               min_count_floor=min_count_floor, target=target, trigger=trigger)
+    return jobs.env_refresh(ctx, env)
 
 
 def serving_db_export(spark: SparkSession, root: str, as_of=AS_OF, batch_rows: int = 1000) -> DataFrame:
@@ -598,8 +568,8 @@ def basket_recommendations(spark: SparkSession, root: str, as_of=AS_OF, min_coun
                            min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
     """For each 7-day basket, the items that 180-day rules predict."""
     inp = _inputs(spark, root, as_of)
-    b = _baskets(inp, [7, 180]).persist()
-    sets = mining.frequent_itemsets(b.where(F.col("window_days") == 180), min_count).persist()
+    b = materialize(_baskets(inp, [7, 180]))
+    sets = mining.frequent_itemsets(b.where(F.col("window_days") == 180), min_count)
     rules = mining.association_rules(sets, min_confidence)
     singles = sets.where(F.size("items") == 1).select("env", F.col("items")[0].alias("item_id"), "freq")
     recent = b.where(F.col("window_days") == 7)

@@ -10,12 +10,15 @@ from __future__ import annotations
 from importlib import resources
 
 
+def prelude() -> str:
+    """The typed views every statement starts from (a WITH clause)."""
+    return (resources.files(__name__) / "parsed_inputs.sql").read_text(encoding="utf-8").rstrip()
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
-    base = resources.files(__name__)
-    prelude = (base / "parsed_inputs.sql").read_text(encoding="utf-8")
-    body = (base / f"{name}.sql").read_text(encoding="utf-8")
-    return prelude.rstrip() + "\n" + body
+    body = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    return prelude() + "\n" + body
 
 
 def available() -> list[str]:

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # MLlib's FP-Growth shuffles conditional transactions and trees as RDDs.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Streaming state (per-order baskets, seen items) can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -60,12 +62,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/cartwheel/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialize(df, label: str = "stage"):
+    """Cut the lineage of ``df`` by writing it as a table in the shared folder.
 
     Used where a result feeds several later steps or is read back by a plan
-    that also writes, so that a lost executor recomputes from the checkpoint
-    and not from the raw snapshot.
+    that also writes: it is computed once (one job, unlike an unpersisted
+    ``checkpoint`` that computes twice), and a lost executor re-reads the
+    files instead of recomputing from the raw snapshot.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"table-{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -32,20 +32,34 @@ def test_completed_runs_are_skipped(spark, root, work_dir):
     assert first == again
 
 
-def test_completed_run_skip_query(spark, root):
-    rows = q.completed_run_skip(spark, root, envs=["v1", "v2"], windows=[7, 30]).collect()
-    status = {(r.env, r.window_days): r.status for r in rows}
-    assert sorted(status.values()) == ["mined", "skipped", "skipped", "skipped"]
-    full = spark_rows(q.frequent_itemsets(spark, root, windows=[7, 30]).where(F.col("env").isin("v1", "v2"))
-                      .groupBy("env", "window_days").count())
-    got = {(r.env, r.window_days): r.n_itemsets for r in rows}
-    assert got == {(e, w): n for (e, w, n) in full}
+def _half_written(spark, store, stage, run_date, env, window):
+    """Files of an attempt with no completion marker, as a crashed writer leaves them."""
+    path = f"{store.stage_dir(stage, run_date)}/_attempts/crashed"
+    spark.createDataFrame([("{1}: 1", env, window)], "value string, env string, window_days int") \
+        .write.partitionBy("env", "window_days").text(path)
+
+
+def test_incomplete_run_is_mined_again(spark, root, work_dir):
+    ctx = jobs.JobContext.open(spark, root, work_dir)
+    runs = jobs._window_runs(["v1", "v2"], [7, 30])
+    jobs.itemset_mining_job(ctx, runs=runs[1:])
+    _half_written(spark, ctx.store, "itemsets", ctx.run_date, "v1", 7)
+    assert not ctx.store.is_complete("itemsets", ctx.run_date, runs[0])
+    got = jobs.itemset_mining_job(ctx, runs=runs)
+    want = q.frequent_itemsets(spark, root, windows=[7, 30]).where(F.col("env").isin("v1", "v2"))
+    assert not diff(spark_rows(got), spark_rows(want))
 
 
 def test_restart_equals_uninterrupted(spark, root):
+    from cartwheel.session import fresh_dir
     straight = spark_rows(q.env_refresh_job(spark, root, env="v2"))
     for stop in ("baskets", "keywords", "item_groups"):
-        resumed = spark_rows(q.restart_after_stop(spark, root, env="v2", stop_after=stop))
+        store = fresh_dir(spark, "restart-test")
+        ctx = jobs.JobContext.open(spark, root, store)
+        with pytest.raises(jobs.StageStop):
+            jobs.env_refresh(ctx, "v2", stop_after=stop)
+        _half_written(spark, ctx.store, "item_groups", ctx.run_date, "v2", 7)
+        resumed = spark_rows(q.resume_env_refresh(spark, root, store, env="v2"))
         assert not diff(resumed, straight), stop
 
 
