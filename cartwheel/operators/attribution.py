@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel import config
 from cartwheel.operators.joins import bounded_broadcast
 
 N_SHARDS = 3
@@ -65,6 +64,24 @@ def attributed_itemsets(members: DataFrame) -> DataFrame:
                     F.when(owned, F.col("kw")).alias("keywords"))
 
 
+def split_attributed(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(owned itemsets, itemsets without an owner) of attributed itemsets."""
+    owned = F.col("tenant_id").isNotNull()
+    return groups.where(owned), groups.where(~owned)
+
+
+def stamp_run(df: DataFrame, computed_at, env: str | None = None,
+              window_days: int | None = None) -> DataFrame:
+    """Results labelled with the run's instant (and env and window when given)."""
+    from cartwheel.functions.columns import ts_lit
+    out = df.withColumn("computed_at", ts_lit(computed_at))
+    if env is not None:
+        out = out.withColumn("env", F.lit(env))
+    if window_days is not None:
+        out = out.withColumn("window_days", F.lit(int(window_days)))
+    return out
+
+
 def cross_tenant_itemsets(members: DataFrame) -> DataFrame:
     """Itemsets whose known members span two or more tenants, with those tenants."""
     g = members.groupBy("env", "window_days", "items", "freq").agg(

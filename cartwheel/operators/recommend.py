@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel import config
 from cartwheel.operators.joins import bounded_broadcast
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.columns import to_date, ts_lit
+from cartwheel.functions.columns import to_date
 from cartwheel.operators import (attribution, baskets as basket_ops, catalogue, keywords as kw,
                                  mining, publish, ranking, resolve, support)
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.serving import ServingTables
 from cartwheel.plans.store import RunStore
 from cartwheel.sources import formats, parsers
-from cartwheel.sources.tables import union_sources
+from cartwheel.sources.tables import has_rows, union_sources
 
 
 @dataclass
@@ -250,7 +250,9 @@ def keyword_job(ctx: JobContext, envs=None) -> DataFrame:
     """
     envs = ctx.envs(envs)
     latest = catalogue.latest_catalogue_items(catalogue_for(ctx, envs)).persist()
-    present = sorted(r["env"] for r in latest.select("env").distinct().collect())
+    present = []
+    if has_rows(latest):
+        present = sorted(r["env"] for r in latest.select("env").distinct().collect())
     if present:
         tokens = kw.item_tokens(catalogue.display_names(latest), ctx.inputs.lexicon())
         words = kw.item_keywords(latest, tokens)
@@ -286,8 +288,8 @@ def item_groups(ctx: JobContext, envs, windows, sharded: bool = False) -> DataFr
     if sharded:
         owned = attribution.attributed_itemsets_sharded(members)
     else:
-        owned = attribution.attributed_itemsets(members).where(F.col("tenant_id").isNotNull())
-    return owned.withColumn("computed_at", ts_lit(ctx.as_of))
+        owned, _ = attribution.split_attributed(attribution.attributed_itemsets(members))
+    return attribution.stamp_run(owned, ctx.as_of)
 
 
 def item_group_job(ctx: JobContext, envs=None, windows=config.WINDOWS, sharded: bool = False) -> DataFrame:
@@ -333,8 +335,7 @@ def tenant_rules(ctx: JobContext, envs) -> DataFrame:
     latest = catalogue.latest_catalogue_items(catalogue_for(ctx, envs))
     members = attribution.rule_members(ranked, attribution.member_lookup(latest))
     owners = attribution.attributed_rules(members).drop("confidence")
-    return (ranked.join(owners, attribution.RULE_KEY)
-            .withColumn("computed_at", ts_lit(ctx.as_of)))
+    return attribution.stamp_run(ranked.join(owners, attribution.RULE_KEY), ctx.as_of)
 
 
 def tenant_rule_job(ctx: JobContext, envs=None) -> DataFrame:

@@ -68,3 +68,8 @@ def union_sources(spark: SparkSession, paths: list[str], schema: StructType = RA
     if not frames:
         return spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, frames)
+
+
+def has_rows(df: DataFrame) -> bool:
+    """Whether ``df`` has any row; reads at most one."""
+    return not df.isEmpty()
