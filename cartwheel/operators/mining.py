@@ -145,3 +145,29 @@ def association_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CO
             .select("env", "window_days", "antecedent", "consequent",
                     (F.col("freq_union").cast("double") / F.col("freq_ante")).alias("confidence"))
             .where(F.col("confidence") >= F.lit(float(min_confidence))))
+
+
+def rule_measures(itemsets: DataFrame, basket_counts: DataFrame,
+                  min_confidence: float = config.MIN_CONFIDENCE,
+                  max_broadcast_rows: int | None = None) -> DataFrame:
+    """Rules with confidence, support and lift.
+
+    support = freq(X and y) / n and lift = confidence / (freq(y) / n), with n
+    the run's basket count (``basket_counts``: env, window_days, n_baskets;
+    one row per run, so it is broadcast).
+    """
+    rules = association_rules(itemsets, min_confidence, max_broadcast_rows)
+    singles = bounded_broadcast(
+        itemsets.where(F.size("items") == 1)
+        .select("env", "window_days", F.col("items").alias("consequent"), F.col("freq").alias("freq_y")),
+        max_broadcast_rows)
+    unions = itemsets.select("env", "window_days", F.col("items").alias("all_items"),
+                             F.col("freq").alias("freq_union"))
+    n = F.broadcast(basket_counts.select("env", "window_days", "n_baskets"))
+    return (rules.withColumn("all_items", F.array_sort(F.concat("antecedent", "consequent")))
+            .join(unions, ["env", "window_days", "all_items"])
+            .join(singles, ["env", "window_days", "consequent"])
+            .join(n, ["env", "window_days"])
+            .select("env", "window_days", "antecedent", "consequent", "confidence",
+                    (F.col("freq_union") / F.col("n_baskets")).alias("support"),
+                    (F.col("confidence") / (F.col("freq_y") / F.col("n_baskets"))).alias("lift")))

@@ -175,6 +175,16 @@ def association_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: in
     return mining.association_rules(sets, min_confidence)
 
 
+def rule_lift(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
+              min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
+    """180-day rules with their support and lift beside the confidence."""
+    b = _baskets(_inputs(spark, root, as_of), [config.RULE_WINDOW]).persist()
+    counts = materialize(basket_ops.basket_counts(b))
+    sets = mining.frequent_itemsets(b, min_count)
+    b.unpersist()
+    return mining.rule_measures(sets, counts, min_confidence)
+
+
 def ranked_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2) -> DataFrame:
     """Rules ranked per (env, window) by confidence with explicit tie-breaking."""
     return ranking.ranked_rules(association_rules(spark, root, as_of, min_count))
