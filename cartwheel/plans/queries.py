@@ -86,30 +86,36 @@ def _joined(inp: Inputs) -> DataFrame:
 
 
 def line_routing(spark: SparkSession, root: str, as_of=AS_OF, run_date=None) -> DataFrame:
+    """Windowed order lines counted per env by route: through a SKU or by name."""
     inp = _inputs(spark, root, as_of, run_date)
     return resolve.line_routing(inp.lines(), as_of)
 
 
 def order_lines_joined(spark: SparkSession, root: str, as_of=AS_OF, run_date=None) -> DataFrame:
+    """Windowed order lines attached to their windowed header, with the header's time."""
     return _joined(_inputs(spark, root, as_of, run_date))
 
 
 def unresolved_lines(spark: SparkSession, root: str, as_of=AS_OF, run_date=None) -> DataFrame:
+    """Joined order lines that resolve to no catalogue item, with the reason."""
     inp = _inputs(spark, root, as_of, run_date)
     return resolve.unresolved_lines(_joined(inp), inp.skus(), inp.items())
 
 
 def resolve_by_sku(spark: SparkSession, root: str, as_of=AS_OF, run_date=None) -> DataFrame:
+    """Joined lines with a SKU mapped to items through every SKU export."""
     inp = _inputs(spark, root, as_of, run_date)
     return resolve.resolve_by_sku(_joined(inp), inp.skus())
 
 
 def resolve_by_name(spark: SparkSession, root: str, as_of=AS_OF, run_date=None) -> DataFrame:
+    """Joined lines without a SKU mapped to every item of exactly that name."""
     inp = _inputs(spark, root, as_of, run_date)
     return resolve.resolve_by_name(_joined(inp), inp.items())
 
 
 def resolve_by_name_scoped(spark: SparkSession, root: str, as_of=AS_OF, run_date=None) -> DataFrame:
+    """Name resolution restricted to items of the line's own tenant."""
     inp = _inputs(spark, root, as_of, run_date)
     return resolve.resolve_by_name(_joined(inp), inp.items(), scope_tenant=True)
 
