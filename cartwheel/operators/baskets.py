@@ -25,14 +25,23 @@ def window_membership(df: DataFrame, as_of, windows=config.WINDOWS,
 def build_baskets(order_items: DataFrame, as_of, windows=config.WINDOWS) -> DataFrame:
     """Per env, window and order: the ascending array of distinct items.
 
-    ``collect_set`` is combined map-side before the shuffle on the order key,
-    so repeated lines cost nothing downstream.  Orders are small (at most a
-    few dozen lines), so no group grows with the data.
+    One aggregation keyed by (env, order): for every window a conditional
+    ``collect_set`` keeps the items of the rows inside it, and the per-window
+    sets are expanded afterwards.  The order items are shuffled once, without
+    first being copied per window, and ``collect_set`` combines map-side, so
+    repeated lines cost nothing downstream.  Orders are small (at most a few
+    dozen lines), so no group grows with the data.
     """
-    tagged = window_membership(order_items.select("env", "order_id", "item_id", "created_at"),
-                               as_of, windows)
-    return (tagged.groupBy("env", "window_days", "order_id")
-            .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    sets = [F.collect_set(F.when(within_window("created_at", as_of, d), F.col("item_id"))).alias(f"w{d}")
+            for d in windows]
+    per_order = order_items.groupBy("env", "order_id").agg(*sets)
+    per_window = F.explode(F.array(*[
+        F.struct(F.lit(int(d)).alias("window_days"), F.array_sort(F.col(f"w{d}")).alias("items"))
+        for d in windows]))
+    return (per_order.select("env", "order_id", per_window.alias("b"))
+            .where(F.size("b.items") > 0)
+            .select("env", F.col("b.window_days").alias("window_days"), "order_id",
+                    F.col("b.items").alias("items")))
 
 
 def basket_counts(baskets: DataFrame) -> DataFrame:
