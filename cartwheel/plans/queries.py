@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.columns import refresh_cycle
+from cartwheel.functions.columns import refresh_cycle, within_window
 from cartwheel.operators import (attribution, baskets as basket_ops, catalogue, keywords as kw,
                                  mining, publish, ranking, recommend, resolve, support)
 from cartwheel.plans import jobs
@@ -228,17 +228,26 @@ def approx_item_support(spark: SparkSession, root: str, as_of=AS_OF, windows=con
                         rsd: float | None = None) -> DataFrame:
     """Number of baskets holding each item, per (env, window), without building baskets.
 
-    By default the count is exact: a distinct count of order ids, which Spark
-    plans as two aggregations with map-side de-duplication.  With ``rsd`` a
-    HyperLogLog sketch of that relative error is kept per item instead, whose
-    memory does not grow with the item's orders.
+    By default the count is exact: order items are reduced to distinct
+    (item, order) pairs with the order's latest time, then each window counts
+    the pairs inside it, all windows in one aggregation.  With ``rsd`` a
+    HyperLogLog sketch of that relative error is kept per (window, item)
+    instead, whose memory does not grow with the item's orders.
     """
     inp = _inputs(spark, root, as_of)
-    tagged = basket_ops.window_membership(_order_items(inp), as_of, windows)
-    count = (F.count_distinct("order_id") if rsd is None
-             else F.approx_count_distinct("order_id", rsd=rsd))
-    return (tagged.groupBy("env", "window_days", "item_id")
-            .agg(count.cast("bigint").alias("est_baskets")))
+    items = _order_items(inp)
+    if rsd is not None:
+        tagged = basket_ops.window_membership(items, as_of, windows)
+        return (tagged.groupBy("env", "window_days", "item_id")
+                .agg(F.approx_count_distinct("order_id", rsd=rsd).cast("bigint").alias("est_baskets")))
+    pairs = items.groupBy("env", "item_id", "order_id").agg(F.max("created_at").alias("created_at"))
+    counts = pairs.groupBy("env", "item_id").agg(
+        *[F.count_if(within_window("created_at", as_of, d)).alias(f"n{d}") for d in windows])
+    per_window = F.explode(F.array(*[
+        F.struct(F.lit(int(d)).alias("window_days"), F.col(f"n{d}").alias("n")) for d in windows]))
+    return (counts.select("env", "item_id", per_window.alias("w")).where(F.col("w.n") > 0)
+            .select("env", F.col("w.window_days").alias("window_days"), "item_id",
+                    F.col("w.n").cast("bigint").alias("est_baskets")))
 
 
 def support_for_budget(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
