@@ -44,16 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Reliable checkpoints and the jobs' stored outputs live there.  When the
-    session names no folder (a local test session), a fresh one is made and
-    registered, so that ``DataFrame.checkpoint`` works the same everywhere.
+    session names no folder (a local test session), a fresh local one is
+    registered as the context's checkpoint folder, so that everything works
+    the same; on a cluster the setting is expected to name shared storage.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="cartwheel-shared-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-shared-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
