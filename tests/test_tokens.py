@@ -61,3 +61,17 @@ def test_tokens_follow_longest_match(spark, names):
         assert "".join(toks) == name
         assert [p for p, _ in sorted(got.get(i, []))] == list(range(len(toks)))
         assert toks == _cut(name, words)
+
+
+def test_long_texts_cut_whole(spark, data_dir):
+    from pyspark.sql import functions as F
+    root = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    names = docs.select(F.lit("docs").alias("env"), F.col("doc_id").alias("item_id"),
+                        F.col("text").alias("display_name"))
+    tokens = keywords.item_tokens(names, spark.read.parquet(f"{root}/lexicon.parquet"))
+    back = tokens.groupBy("item_id").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("position", "token"))), lambda x: x["token"]), "").alias("back"))
+    joined = names.join(back, "item_id", "left")
+    assert joined.where(F.coalesce("back", F.lit("")) != F.col("display_name")).count() == 0
+    assert tokens.count() > docs.count()
