@@ -55,8 +55,7 @@ def scan_optional(spark: SparkSession, path: str, schema: StructType = RAW_SCHEM
     try:
         return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(getattr(err, "getErrorClass", lambda: "")() or "") \
-                or "Path does not exist" in str(err):
+        if err.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
 
