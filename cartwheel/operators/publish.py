@@ -148,3 +148,20 @@ def served_group_repeats(served_groups: DataFrame) -> DataFrame:
     """Rows stored more than once (equal in every column), with their copy count."""
     return (served_groups.groupBy(*GROUP_COLS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
+
+
+def tenant_item_groups(active_groups: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` served item groups of each (env, window, tenant), most frequent first.
+
+    Ties are broken by the item list text, then the newest row, then the
+    keywords (NULL first); exact copies rank next to each other.  Ranks come from the distributed
+    range-partitioned rank, so one tenant with a large share of the rows is
+    still spread over many tasks; the limit is the report's purpose.
+    """
+    from cartwheel.operators.ranking import dense_position_rank
+    order = [F.col("frequency").desc(), F.col("item_list").asc(), F.col("time").desc(),
+             F.col("keywords").asc_nulls_first()]
+    ranked = dense_position_rank(active_groups.where(F.col("tenant_id").isNotNull()),
+                                 ["env", "timefield", "tenant_id"], order)
+    return (ranked.where(F.col("rank") <= int(top))
+            .select("env", "timefield", "tenant_id", "rank", "item_list", "frequency", "keywords"))

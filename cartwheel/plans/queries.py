@@ -424,6 +424,11 @@ def active_item_groups(spark: SparkSession, root: str) -> DataFrame:
                                       _served(spark, root, "slot_pointer"))
 
 
+def tenant_item_groups(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """Each tenant's most frequent item groups per env and window, as readers see them."""
+    return publish.tenant_item_groups(active_item_groups(spark, root), top)
+
+
 def served_group_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Served item-group rows stored more than once."""
     return publish.served_group_repeats(_served(spark, root, "served_groups"))
