@@ -170,3 +170,15 @@ def test_decimal_policy_is_exact(spark):
     # 0.00002 * 50,000 is exactly 1: floating point would give 1.0000000000000002.
     assert Decimal("0.00002") * 50_000 == 1
     assert _policy(spark, "v1", 7, 50_000).min_count == 1
+
+
+def test_export_takes_inactive_slots_only(spark):
+    from cartwheel.sources import jdbc
+    t = dt.datetime(2017, 1, 19)
+    groups = _served(spark, [("v1", "v1", "7", "1", 2, 10, "", t), ("v1_1", "v1", "7", "2", 2, 10, "", t),
+                             ("qa", "qa", "7", "3", 2, 10, "", t)])
+    pointer = spark.createDataFrame([("item_group_v1", "v1_1")], "tablename string, sign string")
+    inactive = jdbc.inactive_slot_rows(groups, pointer)
+    assert sorted(r.item_list for r in inactive.collect()) == ["1", "3"]
+    frame = jdbc.group_export_frame(inactive)
+    assert frame.columns[:7] == ["itemidList", "frequency", "tenantid", "env", "timefield", "itemname", "time"]
