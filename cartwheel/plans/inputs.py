@@ -28,6 +28,7 @@ class Inputs:
     _cache: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
+        # None means the date of as_of; 'latest' reads each env's newest snapshot.
         if self.run_date is None:
             self.run_date = to_date(self.as_of)
 

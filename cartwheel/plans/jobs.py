@@ -55,7 +55,10 @@ class JobContext:
 
     @property
     def run_date(self):
-        return to_date(self.inputs.run_date)
+        """Date that labels the run's stored outputs (the date of as_of when the
+        inputs are each env's newest snapshot)."""
+        rd = self.inputs.run_date
+        return to_date(self.as_of) if rd == parsers.LATEST else to_date(rd)
 
     @property
     def serving(self) -> ServingTables:

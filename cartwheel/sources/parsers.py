@@ -40,8 +40,17 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+LATEST = "latest"
+
+
 def _for_run(raw: DataFrame, run_date) -> DataFrame:
-    return raw if run_date is None else raw.where(F.col("cdate") == date_lit(run_date))
+    """Rows of one snapshot: a date, ``'latest'`` (each env's newest) or None (all)."""
+    if run_date is None:
+        return raw
+    if isinstance(run_date, str) and run_date == LATEST:
+        newest = raw.groupBy("env").agg(F.max("cdate").alias("cdate"))
+        return raw.join(F.broadcast(newest), ["env", "cdate"], "left_semi")
+    return raw.where(F.col("cdate") == date_lit(run_date))
 
 
 def classify_headers(header_lines: DataFrame, run_date=None) -> DataFrame:

@@ -182,3 +182,11 @@ def test_export_takes_inactive_slots_only(spark):
     assert sorted(r.item_list for r in inactive.collect()) == ["1", "3"]
     frame = jdbc.group_export_frame(inactive)
     assert frame.columns[:7] == ["itemidList", "frequency", "tenantid", "env", "timefield", "itemname", "time"]
+
+
+def test_latest_snapshot_per_env(spark):
+    rows = [("v1", dt.date(2026, 12, 2), f"1{SEP}2026-11-01 10:00:00"),
+            ("v1", dt.date(2026, 11, 28), f"2{SEP}2026-11-01 10:00:00"),
+            ("v2", dt.date(2026, 11, 28), f"3{SEP}2026-11-01 10:00:00")]
+    got = sorted((r.env, r.order_id) for r in parsers.order_headers(spark.createDataFrame(rows, RAW), "latest").collect())
+    assert got == [("v1", 1), ("v2", 3)]
