@@ -30,7 +30,17 @@ EXPECTED = {
 
 @pytest.fixture(scope="module", params=sorted(EXPECTED))
 def raw(request, spark, data_dir):
-    root = f"{data_dir}/{request.param}"
+    tables = _mapped_tables(spark, f"{data_dir}/{request.param}")
+    tables["expected"] = EXPECTED[request.param]
+    return tables
+
+
+@pytest.fixture(scope="module")
+def raw_sf001(spark, data_dir):
+    return _mapped_tables(spark, f"{data_dir}/sf0.01")
+
+
+def _mapped_tables(spark, root):
     orders = spark.read.parquet(f"{root}/orders.parquet")
     lineitem = spark.read.parquet(f"{root}/lineitem.parquet")
     part = spark.read.parquet(f"{root}/part.parquet")
@@ -60,8 +70,7 @@ def raw(request, spark, data_dir):
         F.concat_ws(SEP, F.col("item_id").cast("string"), F.lit("_"), F.lit("_"), F.lit("_"),
                     F.col("tenant_id").cast("string"), F.lit("_"), "item_name", "short_name").alias("line"))
     return {"headers": parsers.order_headers(header_lines, RUN), "lines": parsers.order_lines(detail_lines, RUN),
-            "skus": parsers.catalogue_skus(sku_lines), "items": parsers.catalogue_items(item_lines),
-            "expected": EXPECTED[request.param]}
+            "skus": parsers.catalogue_skus(sku_lines), "items": parsers.catalogue_items(item_lines)}
 
 
 def _order_items(raw, scope_tenant=False):
@@ -84,3 +93,20 @@ def test_known_sizes(spark, raw):
     assert owned.where((F.size("items") >= 2) & F.col("tenant_id").isNotNull()).count() == n_owned
     assert mining.association_rules(sets, 0.1).count() == n_rules
     b.unpersist()
+
+
+def test_all_history_sizes(spark, raw_sf001):
+    raw = raw_sf001
+    days = (AS_OF - dt.datetime(1990, 1, 1)).days
+    joined = resolve.join_order_lines(raw["headers"], raw["lines"], AS_OF, history_days=days)
+    items = resolve.resolve_order_items(joined, raw["skus"], raw["items"])
+    b = baskets.build_baskets(items, AS_OF, [days]).persist()
+    assert b.count() == 14743
+    sets = mining.frequent_itemsets(b, 2)
+    got = {r["k"]: r["count"] for r in sets.groupBy(F.size("items").alias("k")).count().collect()}
+    assert got == {1: 2000, 2: 3737, 3: 34, 4: 1}
+    lookup = attribution.member_lookup(catalogue.latest_catalogue_items(raw["items"]))
+    owned = attribution.attributed_itemsets(attribution.itemset_members(sets, lookup))
+    assert owned.where((F.size("items") >= 2) & F.col("tenant_id").isNotNull()).count() == 883
+    assert mining.association_rules(sets, 0.1).count() == 472
+    b.unpersist()
