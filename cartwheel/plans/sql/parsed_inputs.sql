@@ -152,4 +152,90 @@ tenant_rules AS (
           LEFT JOIN latest_items l ON l.env = x.env AND l.item_id = x.item_id
           GROUP BY x.env, x.window_days, x.antecedent, x.consequent) o
       ON o.env = r.env AND o.window_days = r.window_days AND o.antecedent = r.antecedent
-     AND o.consequent = r.consequent)
+     AND o.consequent = r.consequent),
+display AS (
+    SELECT env, item_id, tenant_id,
+           CASE WHEN item_name IS NOT NULL AND item_name <> '' THEN item_name
+                WHEN short_name IS NOT NULL THEN short_name ELSE '' END AS display_name
+    FROM latest_items),
+name_runs AS (
+    SELECT env, item_id, unnest(r) AS run, generate_subscripts(r, 1) AS run_idx
+    FROM (SELECT env, item_id,
+                 regexp_extract_all(display_name, '\p{Han}+|(?:[^\P{L}\p{Han}]|\p{Nd})+|(?s:.)') AS r
+          FROM display WHERE display_name <> '')),
+han_words AS (
+    SELECT DISTINCT word FROM lexicon
+    WHERE word IS NOT NULL AND regexp_full_match(word, '\p{Han}+') AND length(word) >= 2),
+han_starts AS (
+    SELECT env, item_id, run_idx, run, unnest(range(1, length(run) + 1)) AS p
+    FROM name_runs WHERE regexp_full_match(run, '\p{Han}+')),
+han_candidates AS (
+    SELECT env, item_id, run_idx, run, p,
+           unnest(range(2, least(coalesce((SELECT max(length(word)) FROM han_words), 1),
+                                 length(run) - p + 1) + 1)) AS l
+    FROM han_starts),
+han_best AS (
+    SELECT c.env, c.item_id, c.run_idx, c.p, max(c.l) AS l
+    FROM han_candidates c JOIN han_words w ON w.word = substr(c.run, c.p, c.l)
+    GROUP BY c.env, c.item_id, c.run_idx, c.p),
+han_steps AS (
+    SELECT h.env, h.item_id, h.run_idx, h.run, h.p, coalesce(b.l, 1) AS l
+    FROM han_starts h LEFT JOIN han_best b
+      ON b.env = h.env AND b.item_id = h.item_id AND b.run_idx = h.run_idx AND b.p = h.p),
+han_walk AS (
+    -- left to right: each cut starts where the previous one ended
+    WITH RECURSIVE walk(env, item_id, run_idx, run, p, l, sub) AS (
+        SELECT env, item_id, run_idx, run, p, l, 0 FROM han_steps WHERE p = 1
+        UNION ALL
+        SELECT s.env, s.item_id, s.run_idx, s.run, s.p, s.l, w.sub + 1
+        FROM walk w JOIN han_steps s
+          ON s.env = w.env AND s.item_id = w.item_id AND s.run_idx = w.run_idx AND s.p = w.p + w.l)
+    SELECT env, item_id, run_idx, sub, substr(run, p, l) AS token FROM walk),
+all_tokens AS (
+    SELECT env, item_id, run_idx, 0 AS sub, run AS token FROM name_runs
+    WHERE NOT regexp_full_match(run, '\p{Han}+')
+    UNION ALL
+    SELECT env, item_id, run_idx, sub, token FROM han_walk),
+word_tags AS (
+    SELECT word, list_sort(list_distinct(list(pos) FILTER (WHERE pos IS NOT NULL))) AS tags
+    FROM lexicon WHERE word IS NOT NULL GROUP BY word),
+tokens AS (
+    SELECT t.env, t.item_id,
+           CAST(row_number() OVER (PARTITION BY t.env, t.item_id ORDER BY t.run_idx, t.sub) - 1 AS INTEGER) AS position,
+           t.token,
+           CASE WHEN len(coalesce(g.tags, CAST([] AS VARCHAR[]))) > 0 THEN g.tags
+                WHEN regexp_full_match(t.token, '[\p{P}\p{Z}\s]') THEN ['x'] ELSE ['n'] END AS tags
+    FROM all_tokens t LEFT JOIN word_tags g ON g.word = t.token),
+kept_tokens AS (
+    SELECT env, item_id, list(token ORDER BY position) AS kw FROM tokens
+    WHERE NOT list_has_any(tags, ['w', 'x', 'c', 'e', 'r', 'y'])
+    GROUP BY env, item_id),
+item_keywords AS (
+    SELECT l.env, l.item_id, l.tenant_id, coalesce(k.kw, CAST([] AS VARCHAR[])) AS keywords
+    FROM latest_items l LEFT JOIN kept_tokens k ON k.env = l.env AND k.item_id = l.item_id),
+itemset_members AS (
+    SELECT s.env, s.window_days, s.items, s.freq, s.item_id, l.tenant_id,
+           CASE WHEN l.tenant_id IS NOT NULL THEN k.keywords END AS keywords
+    FROM (SELECT env, window_days, items, freq, unnest(items) AS item_id FROM itemsets) s
+    LEFT JOIN latest_items l ON l.env = s.env AND l.item_id = s.item_id
+    LEFT JOIN item_keywords k ON k.env = s.env AND k.item_id = s.item_id),
+attributed AS (
+    SELECT env, window_days, items, freq,
+           CASE WHEN min(tenant_id) = max(tenant_id) THEN min(tenant_id) END AS tenant_id,
+           CASE WHEN min(tenant_id) = max(tenant_id)
+                THEN list_sort(list_filter(list_distinct(flatten(list(keywords) FILTER (WHERE tenant_id IS NOT NULL))),
+                                           lambda w: w <> '')) END AS keywords
+    FROM itemset_members GROUP BY env, window_days, items, freq),
+job_members AS (
+    SELECT s.env, s.window_days, s.items, s.freq, l.tenant_id,
+           CASE WHEN l.tenant_id IS NOT NULL THEN k.keywords END AS keywords
+    FROM (SELECT env, window_days, items, freq, unnest(items) AS item_id FROM job_itemsets) s
+    LEFT JOIN latest_items l ON l.env = s.env AND l.item_id = s.item_id
+    LEFT JOIN item_keywords k ON k.env = s.env AND k.item_id = s.item_id),
+job_groups AS (
+    SELECT env, window_days, items, freq, min(tenant_id) AS tenant_id,
+           list_sort(list_filter(list_distinct(flatten(list(keywords) FILTER (WHERE tenant_id IS NOT NULL))),
+                                 lambda w: w <> '')) AS keywords,
+           TIMESTAMP '2026-12-02 06:00:00' AS computed_at
+    FROM job_members GROUP BY env, window_days, items, freq
+    HAVING min(tenant_id) = max(tenant_id))
