@@ -27,8 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) plan the scan as it is.
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 
