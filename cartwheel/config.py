@@ -53,7 +53,3 @@ BASKET_FILES = 20
 # adaptive skew splitting.
 BROADCAST_MAX_ROWS = 500_000
 
-
-def size_trigger(window_days: int) -> int:
-    """Itemset count above which a window's result is pruned."""
-    return SIZE_TRIGGER_180 if window_days == 180 else SIZE_TRIGGER_OTHER

@@ -190,3 +190,14 @@ def test_latest_snapshot_per_env(spark):
             ("v2", dt.date(2026, 11, 28), f"3{SEP}2026-11-01 10:00:00")]
     got = sorted((r.env, r.order_id) for r in parsers.order_headers(spark.createDataFrame(rows, RAW), "latest").collect())
     assert got == [("v1", 1), ("v2", 3)]
+
+
+def test_replace_group_slice_is_idempotent(spark):
+    t = dt.datetime(2017, 1, 19)
+    served = _served(spark, [("v1", "v1", "7", "1", 2, 10, "", t), ("v1", "v1", "7", "1", 2, 10, "", t),
+                             ("v1", "v1", "30", "2", 2, 10, "", t), ("v1_1", "v1", "7", "3", 2, 10, "", t)])
+    new = _served(spark, [("v1", "v1", "7", "9", 4, 10, "tea", t)])
+    once = publish.replace_group_slice(served, new, "v1", "v1", 7)
+    twice = publish.replace_group_slice(once, new, "v1", "v1", 7)
+    assert sorted(r.item_list for r in once.collect()) == ["2", "3", "9"]
+    assert sorted(once.collect()) == sorted(twice.collect())
