@@ -8,8 +8,8 @@ Layout under ``root`` (a folder on the cluster's shared file system)::
 A stage writes all the runs it computes into one new attempt folder with a
 single Spark write, then writes one small marker per run naming that attempt.
 A run is complete exactly when its marker exists, so a job that stops half
-way leaves an attempt nobody reads, and its rerun writes a fresh attempt;
-nothing is overwritten or deleted.  Markers are written through the Hadoop
+way leaves an attempt nobody reads, and its rerun writes a fresh attempt and
+then points the marker at it; data files are never overwritten or deleted.  Markers are written through the Hadoop
 file system API, so the same code works on HDFS, object stores or a local
 folder.
 """
