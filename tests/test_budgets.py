@@ -54,3 +54,14 @@ def test_approx_threshold_within_rank_bounds(spark, root):
             lo = freqs[max(0, int(pos - 0.001 * m))]
             hi = freqs[min(m - 1, -int(-(pos + 0.001 * m) // 1))]
             assert lo <= r.threshold - 1 <= hi
+
+
+def test_item_support_sketch_within_bounds(spark, root):
+    exact = {(r.env, r.window_days, r.item_id): r.est_baskets
+             for r in q.approx_item_support(spark, root).collect()}
+    sketch = {(r.env, r.window_days, r.item_id): r.est_baskets
+              for r in q.approx_item_support(spark, root, rsd=0.01).collect()}
+    assert set(sketch) == set(exact)
+    for key, n in exact.items():
+        bound = 0.05 * n if n >= 1000 else 50
+        assert abs(sketch[key] - n) <= bound
