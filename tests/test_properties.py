@@ -62,3 +62,23 @@ def test_partitioning_changes_nothing(spark):
 
 def test_min_count_above_baskets_gives_nothing(spark):
     assert _mined(_frame(spark, [[1, 2], [1, 2]]), 3) == {}
+
+
+def test_repeated_lines_and_order_change_nothing(spark, data_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cartwheel.operators import baskets as basket_ops
+    from cartwheel.plans import queries as q
+    root = f"{data_dir}/sf0.001"
+    items = q.order_items(spark, root)
+    noisy = items.unionByName(items.where(F.pmod("order_id", F.lit(3)) == 0)).orderBy(F.rand(5))
+    as_of = dt.datetime(2026, 12, 2, 6)
+    a = basket_ops.build_baskets(items, as_of)
+    b = basket_ops.build_baskets(noisy, as_of)
+    rows = lambda df: sorted((r.env, r.window_days, r.order_id, tuple(r["items"])) for r in df.collect())
+    assert rows(a) == rows(b)
+    sa = {(r.env, r.window_days, tuple(r["items"])): r.freq for r in mining.frequent_itemsets(a, 2).collect()}
+    sb = {(r.env, r.window_days, tuple(r["items"])): r.freq for r in mining.frequent_itemsets(b, 2).collect()}
+    assert sa == sb
