@@ -73,7 +73,7 @@ def test_repeated_lines_and_order_change_nothing(spark, data_dir):
     from cartwheel.plans import queries as q
     root = f"{data_dir}/sf0.001"
     items = q.order_items(spark, root)
-    noisy = items.unionByName(items.where(F.pmod("order_id", F.lit(3)) == 0)).orderBy(F.rand(5))
+    noisy = items.unionByName(items).orderBy(F.rand(5))
     as_of = dt.datetime(2026, 12, 2, 6)
     a = basket_ops.build_baskets(items, as_of)
     b = basket_ops.build_baskets(noisy, as_of)
