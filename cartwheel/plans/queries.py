@@ -342,8 +342,8 @@ def item_tokens(spark: SparkSession, root: str) -> DataFrame:
     return _tokens(inp, catalogue.latest_catalogue_items(inp.items()))
 
 
-def _keywords(inp: Inputs) -> DataFrame:
-    latest = catalogue.latest_catalogue_items(inp.items())
+def _keywords(inp: Inputs, latest: DataFrame | None = None) -> DataFrame:
+    latest = latest if latest is not None else catalogue.latest_catalogue_items(inp.items())
     return kw.item_keywords(latest, _tokens(inp, latest))
 
 
@@ -356,7 +356,7 @@ def item_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 def _lookup(inp: Inputs, with_keywords: bool = True) -> DataFrame:
     latest = catalogue.latest_catalogue_items(inp.items())
-    return attribution.member_lookup(latest, _keywords(inp) if with_keywords else None)
+    return attribution.member_lookup(latest, _keywords(inp, latest) if with_keywords else None)
 
 
 def _members(inp: Inputs, with_keywords: bool = True, **prune) -> DataFrame:
