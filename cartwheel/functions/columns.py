@@ -19,6 +19,7 @@ _WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -36,11 +37,13 @@ def ts_lit(value: dt.datetime | dt.date | str) -> Column:
 
 
 def date_lit(value: dt.date | str) -> Column:
+    """A DATE literal."""
     text = value.isoformat() if isinstance(value, dt.date) else value
     return F.lit(text).cast("date")
 
 
 def to_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
+    """A Python datetime from a datetime, date or ISO text."""
     if isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):
@@ -49,6 +52,7 @@ def to_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
 
 
 def to_date(value: dt.datetime | dt.date | str) -> dt.date:
+    """A Python date from a datetime, date or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

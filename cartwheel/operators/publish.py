@@ -121,6 +121,7 @@ def freshness_gate(served_groups: DataFrame, routing: DataFrame,
 
 
 def pointer_name(env: F.Column) -> F.Column:
+    """Pointer row name of an env: 'item_group_' + env."""
     return F.concat(F.lit("item_group_"), env)
 
 

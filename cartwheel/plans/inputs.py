@@ -36,21 +36,27 @@ class Inputs:
     SPREAD = ("header_lines", "detail_lines")
 
     def raw(self, name: str) -> DataFrame:
+        """One input table as stored."""
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, spread=name in self.SPREAD)
         return self._cache[name]
 
     def headers(self) -> DataFrame:
+        """Typed order headers of the run's snapshot."""
         return parsers.order_headers(self.raw("header_lines"), self.run_date)
 
     def lines(self) -> DataFrame:
+        """Typed order lines of the run's snapshot."""
         return parsers.order_lines(self.raw("detail_lines"), self.run_date)
 
     def skus(self) -> DataFrame:
+        """Typed SKU rows of every catalogue export."""
         return parsers.catalogue_skus(self.raw("sku_lines"))
 
     def items(self) -> DataFrame:
+        """Typed item rows of every catalogue export."""
         return parsers.catalogue_items(self.raw("item_lines"))
 
     def lexicon(self) -> DataFrame:
+        """The word-cutting dictionary."""
         return self.raw("lexicon")

@@ -111,6 +111,7 @@ def order_item_job(ctx: JobContext, envs=None) -> DataFrame:
 
 
 def stored_order_items(ctx: JobContext, envs) -> DataFrame:
+    """Order items committed for the run date, per env."""
     return ctx.store.read("order_items", ctx.run_date, _env_runs(envs),
                           lambda p: formats.read_order_items(ctx.spark, p),
                           lambda: ctx.spark.createDataFrame([], formats.ORDER_ITEM_TEXT_SCHEMA)
@@ -172,6 +173,7 @@ def itemset_mining_job(ctx: JobContext, envs=None, windows=config.WINDOWS, runs=
 
 
 def stored_itemsets(ctx: JobContext, runs, stage: str = "itemsets") -> DataFrame:
+    """Itemsets committed for the runs (raw, or pruned with ``stage="pruned"``)."""
     return ctx.store.read(stage, ctx.run_date, runs, lambda p: formats.read_itemsets(ctx.spark, p),
                           lambda: ctx.spark.createDataFrame([], mining.ITEMSET_SCHEMA))
 
@@ -204,6 +206,7 @@ def threshold_job(ctx: JobContext, envs=None, windows=config.WINDOWS) -> DataFra
 
 
 def stored_thresholds(ctx: JobContext, runs) -> DataFrame:
+    """Thresholds stored for the runs; untriggered runs have none."""
     schema = "env string, window_days int, n_itemsets bigint, keep_quantile double, threshold double"
     return ctx.store.read("thresholds", ctx.run_date, runs,
                           lambda p: ctx.spark.read.schema(schema).parquet(p),
@@ -266,6 +269,7 @@ def keyword_job(ctx: JobContext, envs=None) -> DataFrame:
 
 
 def stored_keywords(ctx: JobContext, envs) -> DataFrame:
+    """Item keywords committed for the run date, per env."""
     return ctx.store.read("keywords", ctx.run_date, _env_runs(envs),
                           lambda p: formats.read_keywords(ctx.spark, p),
                           lambda: ctx.spark.createDataFrame(
@@ -279,6 +283,7 @@ def _keywords_for(ctx: JobContext, envs) -> DataFrame:
 
 
 def routing_for(ctx: JobContext, envs) -> DataFrame:
+    """Refresh cycle and slot table of each env at the run instant."""
     return publish.slot_routing(publish.env_frame(ctx.spark, envs), ctx.as_of)
 
 
@@ -323,6 +328,7 @@ def item_group_job(ctx: JobContext, envs=None, windows=config.WINDOWS, sharded:
 
 
 def stored_item_groups(ctx: JobContext, runs, stage: str = "item_groups") -> DataFrame:
+    """Item groups committed for the runs."""
     schema = ("items array<bigint>, freq bigint, tenant_id bigint, keywords array<string>, "
               "computed_at timestamp_ntz, env string, window_days int")
     return ctx.store.read(stage, ctx.run_date, runs,

@@ -55,9 +55,11 @@ class ServingTables:
                           lambda path: rows.write.partitionBy(*key_names).parquet(path))
 
     def groups(self) -> DataFrame:
+        """The slot tables as they stand: published rows outside replaced slices, plus the slices."""
         return self._overlay("serving_groups", GROUP_SLICE_KEYS, self.published_groups)
 
     def rules(self) -> DataFrame:
+        """The served rule table as it stands."""
         return self._overlay("serving_rules", RULE_SLICE_KEYS, self.published_rules)
 
     def replace_groups(self, slices: list[tuple[str, str, int]], rows: DataFrame) -> None:
@@ -70,6 +72,7 @@ class ServingTables:
 
     # ------------------------------------------------------------ pointer
     def pointer(self) -> DataFrame:
+        """The newest committed pointer, else the published one."""
         folder = self.store.attempt_of("serving_pointer", None, POINTER_KEYS)
         if folder is None:
             return self.published_pointer

@@ -22,6 +22,7 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the queries with a reference statement."""
     base = resources.files(__name__)
     return sorted(p.name[:-4] for p in base.iterdir()
                   if p.name.endswith(".sql") and p.name != "parsed_inputs.sql")

@@ -46,9 +46,11 @@ class RunStore:
         return self._path(path).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder exists."""
         return bool(self._fs(path).exists(self._path(path)))
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small text file (a marker), replacing any earlier one."""
         out = self._fs(path).create(self._path(path), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
@@ -56,6 +58,7 @@ class RunStore:
             out.close()
 
     def read_text(self, path: str) -> str | None:
+        """Content of a small text file, or None when it does not exist."""
         if not self.exists(path):
             return None
         stream = self._fs(path).open(self._path(path))
@@ -65,6 +68,7 @@ class RunStore:
             stream.close()
 
     def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern."""
         statuses = self._fs(pattern).globStatus(self._path(pattern))
         return [] if statuses is None else [str(s.getPath().toString()) for s in statuses]
 
@@ -85,6 +89,7 @@ class RunStore:
         return out
 
     def marker(self, stage: str, run_date, keys: Keys) -> str:
+        """Path of the completion marker of one run."""
         return f"{self.stage_dir(stage, run_date)}/_done/{_keys_path(keys)}"
 
     def attempt_of(self, stage: str, run_date, keys: Keys) -> str | None:
@@ -93,6 +98,7 @@ class RunStore:
         return None if attempt is None else f"{self.stage_dir(stage, run_date)}/_attempts/{attempt.strip()}"
 
     def is_complete(self, stage: str, run_date, keys: Keys) -> bool:
+        """Whether the run has a completion marker."""
         return self.exists(self.marker(stage, run_date, keys))
 
     def commit(self, stage: str, run_date, runs: Iterable[Keys],

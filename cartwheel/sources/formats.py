@@ -82,6 +82,7 @@ def read_baskets(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- itemsets
 
 def itemset_line(items: Column, freq: Column) -> Column:
+    """'{1,2}: 3' text of an itemset."""
     return F.concat(F.lit("{"), format_list(items), F.lit("}: "), freq.cast("string"))
 
 
@@ -103,12 +104,14 @@ def parse_itemsets(lines: DataFrame) -> DataFrame:
 
 
 def read_itemsets(spark: SparkSession, path: str) -> DataFrame:
+    """Itemset text read back per (env, window)."""
     return parse_itemsets(_text_with_keys(spark, path, [("env", "string"), ("window_days", "int")]))
 
 
 # ---------------------------------------------------------------- rules
 
 def rule_line(antecedent: Column, consequent: Column, confidence: Column) -> Column:
+    """'{1,2} => {3}: 0.5' text of a rule."""
     return F.concat(F.lit("{"), format_list(antecedent), F.lit("} => {"), format_list(consequent),
                     F.lit("}: "), confidence.cast("string"))
 
@@ -141,12 +144,14 @@ def parse_rules(lines: DataFrame) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Rule text read back per (env, window)."""
     return parse_rules(_text_with_keys(spark, path, [("env", "string"), ("window_days", "int")]))
 
 
 # ---------------------------------------------------------------- keywords
 
 def keyword_line(item_id: Column, tenant_id: Column, keywords: Column) -> Column:
+    """'item \\001 tenant \\001 kw,kw' text; NULLs become empty fields."""
     return F.concat_ws(SEP, item_id.cast("string"), F.coalesce(tenant_id.cast("string"), F.lit("")),
                        F.coalesce(F.array_join(keywords, ","), F.lit("")))
 
@@ -159,6 +164,7 @@ def write_keywords(keywords: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def parse_keywords(lines: DataFrame) -> DataFrame:
+    """Keyword lines parsed back; empty words are dropped."""
     f = split_fields("value")
     return lines.select(
         "env", parse_long(F.get(f, 0)).alias("item_id"), parse_long(F.get(f, 1)).alias("tenant_id"),
@@ -166,6 +172,7 @@ def parse_keywords(lines: DataFrame) -> DataFrame:
 
 
 def read_keywords(spark: SparkSession, path: str) -> DataFrame:
+    """Keyword text read back per env."""
     return parse_keywords(_text_with_keys(spark, path, [("env", "string")]))
 
 
@@ -180,6 +187,7 @@ def item_group_line(df: DataFrame) -> Column:
 
 
 def write_item_group_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Five-field item-group lines per (env, window)."""
     lines.select("env", "window_days", F.col("line").alias("value")) \
         .write.mode(mode).partitionBy("env", "window_days").text(path)
 
@@ -187,6 +195,7 @@ def write_item_group_lines(lines: DataFrame, path: str, mode: str = "errorifexis
 # ---------------------------------------------------------------- thresholds, tenant rules
 
 def write_thresholds(thresholds: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Run thresholds as Parquet per (env, window)."""
     thresholds.write.mode(mode).partitionBy("env", "window_days").parquet(path)
 
 
@@ -198,6 +207,7 @@ def write_tenant_rules(rules: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def read_tenant_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Attributed rule records read back with their declared types."""
     return (spark.read.schema(TENANT_RULE_SCHEMA).option("timestampNTZFormat", WALLCLOCK_IN)
             .option("mode", "FAILFAST").json(path)
             .select("env", "window_days", "antecedent", "consequent", "confidence", "rank",
