@@ -166,3 +166,19 @@ def tenant_item_groups(active_groups: DataFrame, top: int = 20) -> DataFrame:
                                  ["env", "timefield", "tenant_id"], order)
     return (ranked.where(F.col("rank") <= int(top))
             .select("env", "timefield", "tenant_id", "rank", "item_list", "frequency", "keywords"))
+
+
+def tenant_top_rules(served_rules: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` served rules of each (env, window, tenant), highest confidence first.
+
+    Rules without a tenant ('none') are left out.  Ties are broken by the
+    antecedent and consequent text, then the newest row; ranks come from the
+    distributed rank, and the limit is the report's purpose.
+    """
+    from cartwheel.operators.ranking import dense_position_rank
+    order = [F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc(),
+             F.col("time").desc(), F.col("same_tenant").asc()]
+    owned = served_rules.where(F.col("tenant").isNotNull() & (F.col("tenant") != "none"))
+    ranked = dense_position_rank(owned, ["env", "timefield", "tenant"], order)
+    return (ranked.where(F.col("rank") <= int(top))
+            .select("env", "timefield", "tenant", "rank", "antecedent", "consequent", "confidence"))

@@ -429,6 +429,11 @@ def tenant_item_groups(spark: SparkSession, root: str, top: int = 20) -> DataFra
     return publish.tenant_item_groups(active_item_groups(spark, root), top)
 
 
+def tenant_top_rules(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """Each tenant's strongest served co-purchase rules per env and window."""
+    return publish.tenant_top_rules(_served(spark, root, "served_rules"), top)
+
+
 def served_group_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Served item-group rows stored more than once."""
     return publish.served_group_repeats(_served(spark, root, "served_groups"))
