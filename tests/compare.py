@@ -13,13 +13,13 @@ TABLES = ["header_lines", "detail_lines", "sku_lines", "item_lines", "lexicon",
           "served_rules", "slot_pointer"]
 
 
-def _norm(v, digits: int = 9):
+def _norm(v, digits: int | None = 9):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return v if digits is None else round(v, digits)
     if isinstance(v, Decimal):
         return round(float(v), digits)
     if isinstance(v, (list, tuple)):
@@ -31,12 +31,12 @@ def _norm(v, digits: int = 9):
     return v
 
 
-def spark_rows(df, columns=None) -> Counter:
+def spark_rows(df, columns=None, digits: int | None = 9) -> Counter:
     cols = columns or df.columns
-    return Counter(tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect())
+    return Counter(tuple(_norm(r[c], digits) for c in cols) for r in df.select(*cols).collect())
 
 
-def duck_rows(sql: str, tables_root: str, columns=None) -> Counter:
+def duck_rows(sql: str, tables_root: str, columns=None, digits: int | None = 9) -> Counter:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_root}/{t}.parquet')")
@@ -44,7 +44,7 @@ def duck_rows(sql: str, tables_root: str, columns=None) -> Counter:
     names = [d[0] for d in rel.description]
     rows = rel.fetchall()
     idx = [names.index(c) for c in (columns or names)]
-    return Counter(tuple(_norm(r[i]) for i in idx) for r in rows)
+    return Counter(tuple(_norm(r[i], digits) for i in idx) for r in rows)
 
 
 def diff(left: Counter, right: Counter, show: int = 5) -> str:

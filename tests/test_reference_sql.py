@@ -38,3 +38,13 @@ def test_schemas_are_typed(spark, data_dir):
         "struct<env:string,window_days:int,order_id:bigint,items:array<bigint>>"
     assert q.order_headers(spark, root).schema.simpleString() == \
         "struct<env:string,order_id:bigint,created_at:timestamp_ntz>"
+
+
+@pytest.mark.parametrize("name", ["support_policy", "size_threshold", "association_rules", "rule_lift",
+                                  "tenant_rule_job"])
+def test_doubles_agree_exactly(spark, data_dir, name):
+    root = f"{data_dir}/sf0.01"
+    df = getattr(q, name)(spark, root)
+    got = spark_rows(df, digits=None)
+    want = duck_rows(reference_sql(name), root, df.columns, digits=None)
+    assert not diff(got, want), diff(got, want)
