@@ -18,9 +18,7 @@ def test_matches_reference_sf001(spark, data_dir, name):
     assert not diff(got, want), diff(got, want)
 
 
-ODD = ["order_headers", "order_lines", "catalogue_skus", "catalogue_items", "malformed_lines",
-       "order_items", "unresolved_lines", "latest_catalogue_items", "display_names",
-       "served_group_repeats", "active_item_groups", "frequent_itemsets", "attributed_rules"]
+ODD = NAMES
 
 
 @pytest.mark.parametrize("name", ODD)
