@@ -10,6 +10,9 @@ from cartwheel.llm.storage import if_small, stored
 # Characters whose hash splits the groups of equal length.
 PREFIX_CHARS = 64
 
+# Groups of copies that a join may send to every task (a hash and two numbers each, about 20 MB).
+SMALL_GROUPS = 200_000
+
 
 def one_space(text: Column) -> Column:
     """Each run of ASCII white space as one space; null as empty.  Single spaces are left untouched."""
@@ -43,7 +46,10 @@ def exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = (hashed.where("_hash is not null").groupBy("_hash")
               .agg(F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .where("group_size > 1"))
-    return (hashed.join(groups, "_hash", "left")
+    # Rows without a hash have no copies; in the join they would all meet in one task.
+    alone = hashed.where("_hash is null").withColumns({"keep_id": F.col(id_col), "group_size": F.lit(1).cast("bigint")})
+    copied = hashed.where("_hash is not null").join(if_small(groups, SMALL_GROUPS), "_hash", "left")
+    return (copied.unionByName(alone)
             .withColumns({"keep_id": F.coalesce("keep_id", id_col), "group_size": F.coalesce("group_size", F.lit(1))})
             .withColumn("kept", F.col("keep_id").eqNullSafe(F.col(id_col)))
             .select(*given, "keep_id", "group_size", "kept"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chats, decontamination, dedup, languages, main_text, sentencepieces, token_files
+from cartwheel.llm import chats, decontamination, dedup, languages, main_text, repeats, sentencepieces, token_files
 from cartwheel.session import fresh_dir
 
 
@@ -59,6 +59,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                        F.length("chat.text").cast("bigint").alias("formatted_chars"))
 
 
+def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the long strings that occur more than once anywhere."""
+    found = repeats.without_repeats(table(spark, tables, "documents").select("doc_id", "text"), "found")
+    return found.select("doc_id", "found.n_bytes", "found.n_removed", "found.n_spans", F.sha2("found.kept", 256).alias("kept_sha256"))
+
+
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For each document the one that stays of all with its text up to white space."""
     documents = table(spark, tables, "documents").select("doc_id", "text")
