@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
 from cartwheel.llm.storage import if_small, parts_for, stored
-from cartwheel.llm.texts import PIECE_BYTES, mix, pieces, shingles, utf8, words
+from cartwheel.llm.texts import PIECE_BYTES, mix, pieces, repeated, shingles, utf8, words
 
 SHINGLE_WORDS = 5
 
@@ -105,8 +105,7 @@ def shared_shingles(documents: DataFrame) -> DataFrame:
         wide = np.zeros((sum(size), 4), np.uint8)
         wide[:, :3] = np.frombuffer(b"".join(rows["shingles"]), np.uint8).reshape(-1, 3)
         values = wide.view("<u4").ravel()
-        often = np.minimum(np.bincount(values, minlength=1), 2).astype(np.uint8)  # 16 MB at most
-        shared = np.concatenate([[0], np.cumsum(often[values] > 1)])
+        shared = np.concatenate([[0], np.cumsum(repeated(values))])
         out, at = [], 0
         for packed in rows["counts"]:
             edges = at + np.concatenate([[0], np.cumsum(np.frombuffer(packed, "<u4").astype(np.int64))])
@@ -159,20 +158,28 @@ def segment_names(tokens: np.ndarray, band: int, whole: int, loose: int) -> np.n
     return np.concatenate([mix(total + base) | np.uint64(1), mix((total + base)[segment[less]] - value[less]) & ~np.uint64(1)])
 
 
+def cells(band):
+    """Bytes of a sketch for a size band."""
+    return np.array(BANDS)[band + 1] // 2 + 8
+
+
 def sketch(tokens: np.ndarray, band: int) -> bytes:
-    """Shingles per cell of a coarse partition; two sets differ at least as much as these counts."""
-    cells = BANDS[band + 1] // 8 + 4
-    return np.minimum(np.bincount(((tokens >> np.uint64(8)) % np.uint64(cells)).astype(np.int64), minlength=cells), 255).astype(np.uint8).tobytes()
+    """Whether each cell of a fine partition holds an odd number of shingles, one bit a cell.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    size = 8 * int(cells(band))
+    return np.packbits(np.bincount(((tokens >> np.uint64(8)) % np.uint64(size)).astype(np.int64), minlength=size) & 1).tobytes()
 
 
-MEMBER = np.dtype([("id", "<i8"), ("label", "<i8"), ("n", "<i4"), ("band", "<i4")])
+MEMBER = np.dtype([("id", "<i8"), ("label", "<i8"), ("fame", "<i8"), ("n", "<i4"), ("band", "<i4")])
 
 
-def candidates(sets: DataFrame, first_round: bool) -> DataFrame:
-    """Pairs of sets (``a``, ``b``) with different labels that may be linked.
+SEGMENTS = "part int, names binary, owner binary, members binary, sketches binary"
 
-    In the first round each set gets the partner with which it agrees on most segments.
-    """
+
+def segments(sets: DataFrame, sample: int = 1) -> DataFrame:
+    """Segment names of all sets (or one in ``sample``), dealt out by name, with what is known of their owners."""
     histogram = dict(sets.groupBy(band_of(F.col("n")).alias("band")).count().collect())  # a row per band of sizes
     plan = {k: allocate(k, histogram.get(k, 0) + histogram.get(k + 1, 0)) for k in {*histogram, *(k - 1 for k in histogram if k)}}
     parts = max(1, (sets.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // SEGMENT_PART_BYTES)
@@ -180,43 +187,63 @@ def candidates(sets: DataFrame, first_round: bool) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, sketches, names, owner = [], [], [], []
-            for id_, label, n, packed in zip(*(x.to_pylist() for x in batch.columns)):
+            for id_, label, fame, n, packed in zip(*(x.to_pylist() for x in batch.columns)):
                 tokens = np.frombuffer(packed, "<u8")
                 for band in range(np.searchsorted(BANDS, -(-3 * n // 4), side="right") - 1, np.searchsorted(BANDS, n, side="right")):
                     found = segment_names(tokens, band, *plan[band])
-                    found = found[(found >> np.uint64(1)) % np.uint64(FIRST_ROUND) == 0] if first_round else found
+                    found = found[(found >> np.uint64(1)) % np.uint64(sample) == 0] if sample > 1 else found
                     owner.append(np.full(len(found), len(members), np.uint32))
-                    members.append((id_, label, n, band))
+                    members.append((id_, label, fame, n, band))
                     sketches.append(sketch(tokens, band))
                     names.append(found)
             names, owner = np.concatenate(names), np.concatenate(owner)
             part = (names >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             edges, table = np.searchsorted(part[order], np.arange(parts + 1)), np.array(members, MEMBER)
-            out = []
             for p in np.flatnonzero(np.diff(edges)).tolist():
                 here = order[edges[p]:edges[p + 1]]
                 own, short = np.unique(owner[here], return_inverse=True)
-                out.append({"part": p, "names": names[here].tobytes(), "owner": short.astype("<u4").tobytes(),
-                            "members": table[own].tobytes(), "sketches": b"".join(sketches[k] for k in own)})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("names", "owner", "members", "sketches"))]))
+                row = (names[here].tobytes(), short.astype("<u4").tobytes(), table[own].tobytes(), b"".join(sketches[k] for k in own))
+                yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), *(pa.array([x], pa.binary()) for x in row)],
+                                                 names=["part", "names", "owner", "members", "sketches"])
+
+    return sets.select("id", "label", "fame", "n", "tokens").mapInArrow(send, SEGMENTS)
+
+
+def read_segments(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names, the member that has each, and all members of a part."""
+    members, names = np.frombuffer(b"".join(rows["members"]), MEMBER), np.frombuffer(b"".join(rows["names"]), "<u8")
+    before = np.concatenate([[0], np.cumsum([len(x) // MEMBER.itemsize for x in rows["members"]])[:-1]]).astype(np.int64)
+    return names, np.frombuffer(b"".join(rows["owner"]), "<u4") + np.repeat(before, [len(x) // 4 for x in rows["owner"]]), members
+
 
+def fame(sampled: DataFrame) -> DataFrame:
+    """How many other sets agree with each one, counted per segment: texts that others were copied from lead."""
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        names, owner, members = read_segments(rows)
+        _, which, size = np.unique(names >> np.uint64(1), return_inverse=True, return_counts=True)
+        total = np.bincount(owner, size[which] - 1, len(members)).astype(np.int64)
+        return pd.DataFrame({"id": members["id"], "fame": total})
+
+    return sampled.groupBy("part").applyInPandas(count, "id bigint, fame bigint").groupBy("id").agg(F.sum("fame").alias("fame"))
+
+
+def candidates(named: DataFrame, star: bool = False) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) with different labels that may be linked.
+
+    With ``star`` each set gets one partner: of the most famous set of each of
+    its segments, the one it meets most often.
+    """
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        members = np.frombuffer(b"".join(rows["members"]), MEMBER)
+        names, owner, members = read_segments(rows)
         sketches = np.frombuffer(b"".join(rows["sketches"]), np.uint8)
-        names = np.frombuffer(b"".join(rows["names"]), "<u8")
-        before = np.concatenate([[0], np.cumsum([len(x) // MEMBER.itemsize for x in rows["members"]])[:-1]])
-        owner = np.frombuffer(b"".join(rows["owner"]), "<u4") + np.repeat(before, [len(x) // 4 for x in rows["owner"]])
-        a, b, times = agreeing(names, owner.astype(np.int64), members, first_round)
-        near = close(a, b, members, sketches)
-        return pd.DataFrame({"a": members["id"][a[near]], "b": members["id"][b[near]], "times": times[near]})
+        a, b, times = agreeing(names, owner, members, sketches, star)
+        return pd.DataFrame({"a": members["id"][a], "b": members["id"][b], "times": times})
 
-    pairs = (sets.select("id", "label", "n", "tokens").mapInArrow(send, "part int, names binary, owner binary, members binary, sketches binary")
-             .groupBy("part").applyInPandas(meet, "a bigint, b bigint, times bigint")
-             .groupBy("a", "b").agg(F.sum("times").alias("times")))
-    if first_round:
-        pairs = pairs.groupBy("b").agg(F.max_by("a", "times").alias("a"))
-    return pairs.select("a", "b")
+    pairs = named.groupBy("part").applyInPandas(meet, "a bigint, b bigint, times bigint")
+    if star:
+        return pairs.groupBy("a", "b").agg(F.sum("times").alias("times")).groupBy("b").agg(F.max_by("a", "times").alias("a")).select("a", "b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def band_of(n):
@@ -224,50 +251,69 @@ def band_of(n):
     return F.size(F.filter(F.array(*map(F.lit, BANDS)), lambda low: low <= n)) - 1
 
 
-def agreeing(names: np.ndarray, owner: np.ndarray, members: np.ndarray, star: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of members that have a segment name in common, smaller id first, and in how many names they agree.
+def agreeing(names: np.ndarray, owner: np.ndarray, members: np.ndarray, sketches: np.ndarray,
+             star: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of members that have a segment name in common and may be linked, and in how many names they agree.
 
-    With ``star`` only pairs with the smallest id of each name.
+    With ``star`` only pairs with the most famous member of each name.
     """
-    order = np.lexsort((members["id"][owner], names >> np.uint64(1)))
+    order = np.lexsort((members["id"][owner], -members["fame"][owner] if star else members["label"][owner], names >> np.uint64(1)))
     names, owner = names[order], owner[order]
     first = np.flatnonzero(np.append(True, names[1:] >> np.uint64(1) != names[:-1] >> np.uint64(1)))
     size = np.diff(np.append(first, len(names)))
     label = members["label"][owner]
     several = (size > 1) & (np.minimum.reduceat(label, first) != np.maximum.reduceat(label, first))
-    first, size, found = first[several], size[several], [np.zeros(0, np.int64)]
+    first, size = first[several], size[several]
+    at = np.cumsum(cells(members["band"])) - cells(members["band"])
+    done: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
+    open_: list[np.ndarray] = []
+
+    def settle() -> None:
+        pairs, times = np.unique(np.concatenate(open_), return_counts=True)
+        open_.clear()
+        a, b = pairs // len(members), pairs % len(members)
+        near = close(a, b, members, sketches, at)
+        done.append(np.stack([pairs[near], times[near]]))
 
     def keep(x: np.ndarray, y: np.ndarray) -> None:
         whole = (names[x] | names[y]) & np.uint64(1) == 1
         x, y = owner[x[whole]], owner[y[whole]]
         small, large = np.minimum(members["n"][x], members["n"][y]), np.maximum(members["n"][x], members["n"][y])
         fit = (members["label"][x] != members["label"][y]) & (3 * large.astype(np.int64) <= 4 * small.astype(np.int64))
-        found.append(x[fit] * len(members) + y[fit])
-        if sum(map(len, found)) > 1 << 22 and not star:  # a pair meets under many names
-            found[:] = [np.unique(np.concatenate(found))]
+        open_.append(x[fit] * len(members) + y[fit])
+        if sum(map(len, open_)) > 1 << 20:
+            settle()
 
     for n in np.unique(size).tolist():
         start = first[size == n]
         if star:
             keep(np.repeat(start, n - 1), (start[:, None] + np.arange(1, n)).ravel())
-        else:
+        elif n <= 64:
             for step in range(1, n):  # each place with the one ``step`` further on
                 low = (start[:, None] + np.arange(n - step)).ravel()
                 keep(low, low + step)
-    pairs, times = np.unique(np.concatenate(found), return_counts=True)
-    return pairs // max(len(members), 1), pairs % max(len(members), 1), times
-
-
-def close(a: np.ndarray, b: np.ndarray, members: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+        else:
+            for s in start.tolist():  # each run of one label with all that come after it
+                runs = s + np.flatnonzero(np.append(label[s + 1:s + n] != label[s:s + n - 1], True)) + 1
+                for low, high in zip([s, *runs[:-1].tolist()], runs.tolist()):
+                    for part in range(low, high, max(1, (1 << 20) // n)):
+                        own = np.arange(part, min(part + max(1, (1 << 20) // n), high))
+                        keep(np.repeat(own, s + n - high), np.tile(np.arange(high, s + n), len(own)))
+    if open_:
+        settle()
+    pairs, times = np.concatenate(done, axis=1)
+    pairs, which = np.unique(pairs, return_inverse=True)
+    return pairs // max(len(members), 1), pairs % max(len(members), 1), np.bincount(which, times, len(pairs)).astype(np.int64)
+
+
+def close(a: np.ndarray, b: np.ndarray, members: np.ndarray, sketches: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether the sketches of each pair leave it possible that the sets are linked."""
-    cells = np.array(BANDS)[members["band"] + 1] // 8 + 4
-    at = np.cumsum(cells) - cells
-    out = np.zeros(len(a), bool)
-    for size in np.unique(cells[a]).tolist():
-        chosen = np.flatnonzero(cells[a] == size)
-        for part in np.array_split(chosen, max(1, len(chosen) * size >> 22)):
-            x, y = (sketches[at[k[part]][:, None] + np.arange(size)].astype(np.int16) for k in (a, b))
-            apart = np.abs(x - y).sum(axis=1, dtype=np.int64)
+    size, out = cells(members["band"])[a], np.zeros(len(a), bool)
+    for n in np.unique(size).tolist():
+        chosen = np.flatnonzero(size == n)
+        for part in np.array_split(chosen, (len(chosen) * n >> 22) + 1):
+            x, y = (sketches[at[k[part]][:, None] + np.arange(n)] for k in (a, b))
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
             out[part] = 7 * apart <= members["n"][a[part]].astype(np.int64) + members["n"][b[part]]
     return out
 
@@ -315,11 +361,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.array([found[b - n:b].astype("<u8").tobytes() for b, n in zip(last.tolist(), size.tolist())], pa.binary())
 
     sets = stored(texts.select(F.col("name").alias("id"), "n", tokens("text").alias("tokens")), "shingle-sets")
-    links = stored(verified(candidates(sets.withColumn("label", F.col("id")), True), sets), "links")
-    groups = components(links)
-    labelled = (sets.join(if_small(groups.withColumnRenamed("node", "id")), "id", "left")
-                .withColumn("label", F.coalesce("label", "id")))
-    more = stored(verified(stored(candidates(labelled, False), "pairs"), sets), "links")
+    plain = sets.withColumns({"label": F.col("id"), "fame": F.lit(0).cast("bigint")})
+    famous = stored(fame(segments(plain, FIRST_ROUND)), "fame")
+    ranked = plain.drop("fame").join(if_small(famous), "id", "left").fillna(0, ["fame"])
+    links = stored(verified(candidates(segments(ranked, FIRST_ROUND), star=True), sets), "links")
+    groups = components(links).withColumnRenamed("node", "id")
+    labelled = plain.drop("label").join(if_small(groups), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    more = stored(verified(stored(candidates(segments(labelled)), "pairs"), sets), "links")
     groups = components(links.unionByName(more))
 
     alone = counted.where("n = 0").select("id", "n", F.col("id").alias("component_id"))

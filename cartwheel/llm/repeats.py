@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.storage import parts_for, stored
-from cartwheel.llm.texts import merged, mix, pieces, utf8, without_ranges
+from cartwheel.llm.texts import merged, mix, pieces, repeated, utf8, without_ranges
 
 # Length of a string that must not occur twice, and of the sampled strings inside it (bytes).
 LENGTH = 200
@@ -168,15 +168,6 @@ def compare(rows: pd.DataFrame) -> pd.DataFrame:
                          "strings": [twice[i:j].tobytes() for i, j in zip(b, b[1:])]})
 
 
-def repeated(values: np.ndarray) -> np.ndarray:
-    """Whether each value occurs more than once."""
-    order = np.argsort(values)
-    same = values[order][1:] == values[order][:-1]
-    out = np.zeros(len(values), bool)
-    out[order] = np.append(same, False) | np.append(False, same) if len(values) else out
-    return out
-
-
 def by_text(keys: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.ndarray, kind: str) -> pd.DataFrame:
     """Inclusive ranges within a piece as ranges within each text, packed per text."""
     text = np.searchsorted(offsets, low, side="right") - 1
