@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chats, decontamination, dedup, languages, main_text, near_duplicates, repeats, sentencepieces, token_files
+from cartwheel.llm import chats, decontamination, dedup, languages, licences, main_text, near_duplicates, repeats, sentencepieces, token_files
 from cartwheel.session import fresh_dir
 
 
@@ -59,6 +59,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                        F.length("chat.text").cast("bigint").alias("formatted_chars"))
 
 
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """All licence notices in the documents, by family."""
+    documents = table(spark, tables, "documents").select("doc_id", "text")
+    return licences.licence_notices(documents, licences.train(documents))
+
+
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(table(spark, tables, "documents").select("doc_id", "text"))
