@@ -39,8 +39,9 @@ SHINGLE_WORDS = 5
 PART_BYTES = 16 << 20
 SEGMENT_PART_BYTES = 2 << 20
 
-# Every so many segments count in the round that links large groups.
+# Every so many segments count in the rounds that link sets to the centres of large groups, and how many there are.
 FIRST_ROUND = 8
+CENTRAL_ROUNDS = 2
 
 # Sizes grow by this from band to band: the size ratio of two linked sets at most.
 BANDS = [1]
@@ -255,7 +256,7 @@ def agreeing(names: np.ndarray, owner: np.ndarray, members: np.ndarray, sketches
              star: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of members that have a segment name in common and may be linked, and in how many names they agree.
 
-    With ``star`` only pairs with the most famous member of each name.
+    With ``star`` only pairs with the most famous member of each name, and with the most famous one of another label.
     """
     order = np.lexsort((members["id"][owner], -members["fame"][owner] if star else members["label"][owner], names >> np.uint64(1)))
     names, owner = names[order], owner[order]
@@ -287,7 +288,11 @@ def agreeing(names: np.ndarray, owner: np.ndarray, members: np.ndarray, sketches
     for n in np.unique(size).tolist():
         start = first[size == n]
         if star:
-            keep(np.repeat(start, n - 1), (start[:, None] + np.arange(1, n)).ravel())
+            for rows in np.array_split(start, len(start) * n // (1 << 20) + 1):
+                place = rows[:, None] + np.arange(n)
+                other = rows + (label[place] != label[rows][:, None]).argmax(axis=1)  # leads those that the first is not linked to
+                for centre in (rows, other):
+                    keep(np.repeat(centre, n), place.ravel())
         elif n <= 64:
             for step in range(1, n):  # each place with the one ``step`` further on
                 low = (start[:, None] + np.arange(n - step)).ravel()
@@ -364,9 +369,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     plain = sets.withColumns({"label": F.col("id"), "fame": F.lit(0).cast("bigint")})
     famous = stored(fame(segments(plain, FIRST_ROUND)), "fame")
     ranked = plain.drop("fame").join(if_small(famous), "id", "left").fillna(0, ["fame"])
-    links = stored(verified(candidates(segments(ranked, FIRST_ROUND), star=True), sets), "links")
-    groups = components(links).withColumnRenamed("node", "id")
-    labelled = plain.drop("label").join(if_small(groups), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    links, labelled = None, ranked
+    for _ in range(CENTRAL_ROUNDS):
+        found = verified(candidates(segments(labelled, FIRST_ROUND), star=True), sets)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        groups = components(links).withColumnRenamed("node", "id")
+        labelled = ranked.drop("label").join(if_small(groups), "id", "left").withColumn("label", F.coalesce("label", "id"))
     more = stored(verified(stored(candidates(segments(labelled)), "pairs"), sets), "links")
     groups = components(links.unionByName(more))
 
