@@ -20,9 +20,6 @@ HISTORY_DAYS = 190
 # Window whose rules are mined and served.
 RULE_WINDOW = 180
 
-# Environments (datasets) sharing the raw files.
-ENVS = ("v1", "v2", "edgj", "demo", "qa")
-
 # Envs served from a single table, exempt from slot rotation.
 FIXED_SLOT_ENVS = ("demo",)
 

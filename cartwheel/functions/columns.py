@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cartwheel import config
 
-_LONG_PATTERN = r"^[+-]?[0-9]+$"
+_LONG_PATTERN = r"^[+-]?[0-9]+\z"
+# \\z, unlike $, does not match before a final line break.
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction such as '.0'.
-_WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,9})?$"
+_WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,9})?\z"
 
 
 def col_of(c: Column | str) -> Column:

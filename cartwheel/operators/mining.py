@@ -123,7 +123,7 @@ def frequent_itemsets(baskets: DataFrame, min_count=2, num_partitions: int | Non
     return result
 
 
-def association_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CONFIDENCE,
+def copurchase_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CONFIDENCE,
                       max_broadcast_rows: int | None = None) -> DataFrame:
     """Rules X => {y} with freq(X and y) / freq(X) >= min_confidence (inclusive).
 
@@ -156,7 +156,7 @@ def rule_measures(itemsets: DataFrame, basket_counts: DataFrame,
     the run's basket count (``basket_counts``: env, window_days, n_baskets;
     one row per run, so it is broadcast).
     """
-    rules = association_rules(itemsets, min_confidence, max_broadcast_rows)
+    rules = copurchase_rules(itemsets, min_confidence, max_broadcast_rows)
     singles = bounded_broadcast(
         itemsets.where(F.size("items") == 1)
         .select("env", "window_days", F.col("items").alias("consequent"), F.col("freq").alias("freq_y")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,15 +33,17 @@ class Inputs:
         if self.run_date is None:
             self.run_date = to_date(self.as_of)
 
-    # Order snapshots are the large inputs whose lines are parsed row by row.
-    SPREAD = ("header_lines", "detail_lines")
-
     def raw(self, name: str) -> DataFrame:
         """One input table as stored."""
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, spread=name in self.SPREAD)
+            self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def envs(self) -> list[str]:
+        """Every env that has orders or served item groups; one short name each."""
+        named = [self.raw(name).select("env") for name in ("header_lines", "detail_lines", "served_groups")]
+        return sorted(row.env for row in reduce(DataFrame.union, named).distinct().collect())
+
     def headers(self) -> DataFrame:
         """Typed order headers of the run's snapshot."""
         return parsers.order_headers(self.raw("header_lines"), self.run_date)

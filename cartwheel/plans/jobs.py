@@ -69,7 +69,8 @@ class JobContext:
         return self._serving
 
     def envs(self, envs=None) -> list[str]:
-        return list(envs) if envs else list(config.ENVS)
+        """The given envs, or all that the tables hold."""
+        return list(envs) if envs else self.inputs.envs()
 
 
 def _env_runs(envs) -> list[tuple]:
@@ -185,7 +186,7 @@ def rule_mining_job(ctx: JobContext, envs=None) -> DataFrame:
     todo = [r for r in runs if not ctx.store.is_complete("rules", ctx.run_date, r)]
     if todo:
         itemsets = itemset_mining_job(ctx, [dict(r)["env"] for r in todo], [config.RULE_WINDOW])
-        rules = mining.association_rules(itemsets, config.MIN_CONFIDENCE)
+        rules = mining.copurchase_rules(itemsets, config.MIN_CONFIDENCE)
         ctx.store.commit("rules", ctx.run_date, todo, lambda p: formats.write_rules(rules, p))
     return ctx.store.read("rules", ctx.run_date, runs, lambda p: formats.read_rules(ctx.spark, p),
                           lambda: ctx.spark.createDataFrame([], mining.RULE_SCHEMA))

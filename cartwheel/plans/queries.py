@@ -174,11 +174,11 @@ def support_policy(spark: SparkSession, root: str, as_of=AS_OF, windows=config.W
     return support.support_policy(basket_ops.basket_counts(b), level)
 
 
-def association_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
+def copurchase_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
                       min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
     """Co-purchase rules X => {y} of the 180-day baskets per env."""
     sets = _itemsets(_inputs(spark, root, as_of), [config.RULE_WINDOW], min_count)
-    return mining.association_rules(sets, min_confidence)
+    return mining.copurchase_rules(sets, min_confidence)
 
 
 def rule_lift(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
@@ -193,7 +193,7 @@ def rule_lift(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
 
 def ranked_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2) -> DataFrame:
     """Rules ranked per (env, window) by confidence with explicit tie-breaking."""
-    return ranking.ranked_rules(association_rules(spark, root, as_of, min_count))
+    return ranking.ranked_rules(copurchase_rules(spark, root, as_of, min_count))
 
 
 def _thresholds(sets: DataFrame, target, trigger) -> DataFrame:
@@ -294,7 +294,7 @@ def itemset_text_roundtrip(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 def rule_text_roundtrip(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Rules written as '{1,2} => {3}: 0.5' lines and parsed back."""
     path = fresh_dir(spark, "rule-text")
-    formats.write_rules(association_rules(spark, root, as_of), path)
+    formats.write_rules(copurchase_rules(spark, root, as_of), path)
     return formats.read_rules(spark, path).select(*RULE_COLS)
 
 
@@ -382,7 +382,7 @@ def cross_tenant_itemsets(spark: SparkSession, root: str, as_of=AS_OF, **prune)
 
 def _rule_members(spark, root, as_of) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return attribution.rule_members(association_rules(spark, root, as_of), _lookup(inp, False))
+    return attribution.rule_members(copurchase_rules(spark, root, as_of), _lookup(inp, False))
 
 
 def rule_members(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -397,16 +397,16 @@ def attributed_rules(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 # ---------------------------------------------------------------- serving
 
-def slot_routing(spark: SparkSession, root: str, as_of=AS_OF, envs=config.ENVS) -> DataFrame:
-    """Current refresh cycle and the slot table each env writes in it."""
-    return publish.slot_routing(publish.env_frame(spark, envs), as_of)
+def slot_routing(spark: SparkSession, root: str, as_of=AS_OF, envs=None) -> DataFrame:
+    """Current refresh cycle and the slot table each env (by default all in the tables) writes in it."""
+    return publish.slot_routing(publish.env_frame(spark, envs or _inputs(spark, root).envs()), as_of)
 
 
 def _served(spark, root, name) -> DataFrame:
     return _inputs(spark, root).raw(name)
 
 
-def freshness_gate(spark: SparkSession, root: str, as_of=AS_OF, envs=config.ENVS) -> DataFrame:
+def freshness_gate(spark: SparkSession, root: str, as_of=AS_OF, envs=None) -> DataFrame:
     """Per env: fresh row counts per window in the current slot, and readiness."""
     routing = slot_routing(spark, root, as_of, envs)
     return publish.freshness_gate(_served(spark, root, "served_groups"), routing)
@@ -497,7 +497,7 @@ def replace_slice(spark: SparkSession, root: str, as_of=AS_OF, env: str = "v1",
                   window_days: int = config.RULE_WINDOW) -> DataFrame:
     """The served rule table with one (env, window) slice replaced by new rules."""
     ctx = _job_ctx(spark, root, "replace-slice", as_of)
-    new = publish.served_rule_rows(jobs.tenant_rules(ctx, [env]))
+    new = publish.served_rule_rows(jobs.tenant_rules(ctx, [env])).withColumn("timefield", F.lit(str(window_days)))
     return publish.replace_slice(_served(spark, root, "served_rules"), new, env, window_days)
 
 
@@ -605,7 +605,7 @@ def basket_recommendations(spark: SparkSession, root: str, as_of=AS_OF, min_coun
     inp = _inputs(spark, root, as_of)
     b = materialize(_baskets(inp, [7, 180]))
     sets = mining.frequent_itemsets(b.where(F.col("window_days") == 180), min_count)
-    rules = mining.association_rules(sets, min_confidence)
+    rules = mining.copurchase_rules(sets, min_confidence)
     singles = sets.where(F.size("items") == 1).select("env", F.col("items")[0].alias("item_id"), "freq")
     recent = b.where(F.col("window_days") == 7)
     return recommend.recommend(recent, rules, singles)

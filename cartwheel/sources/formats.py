@@ -32,9 +32,11 @@ TENANT_RULE_SCHEMA = StructType([
 
 
 def _text_with_keys(spark: SparkSession, path: str, keys: list[tuple[str, str]]) -> DataFrame:
-    """Read partitioned text with declared partition column types."""
+    """Read partitioned text with declared partition column types; a run without rows has no partitions."""
     schema = StructType([StructField("value", StringType())] +
                         [StructField(k, StringType() if t == "string" else IntegerType()) for k, t in keys])
+    if not {k for k, _ in keys} <= set(spark.read.text(path).columns):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).text(path)
 
 

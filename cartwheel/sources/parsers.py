@@ -27,8 +27,8 @@ ITEM_MIN_FIELDS = 8
 _ID = r"[+-]?[0-9]+"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,9})?"
 _ANY = "[^\u0001]*"
-HEADER_SHAPE = f"^{_ID}\u0001{_TIME}$"
-LINE_SHAPE = f"^{_TIME}\u0001{_ANY}\u0001{_ID}\u0001(?:null|{_ID})\u0001{_ANY}$"
+HEADER_SHAPE = f"^{_ID}\u0001{_TIME}\\z"
+LINE_SHAPE = f"^{_TIME}\u0001{_ANY}\u0001{_ID}\u0001(?:null|{_ID})\u0001{_ANY}\\z"
 
 
 def _first_failure(*checks: tuple[Column, str]) -> Column:

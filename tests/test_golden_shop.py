@@ -96,7 +96,7 @@ def test_cross_tenant_sets_and_shards(tables, parsed):
 def test_rules_sorted_and_attributed(tables, parsed):
     lookup, _ = _lookup(tables, parsed)
     sets = _itemsets(parsed, [180])
-    rules = mining.association_rules(sets, 0.1)
+    rules = mining.copurchase_rules(sets, 0.1)
     ranked = ranking.ranked_rules(rules)
     owners = attribution.attributed_rules(attribution.rule_members(rules, lookup))
     rows = (ranked.join(owners.drop("confidence"), attribution.RULE_KEY).orderBy("rank").collect())

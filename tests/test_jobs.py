@@ -94,7 +94,7 @@ def test_text_roundtrips(spark, root):
     for name, base in [("itemset_text_roundtrip", "frequent_itemsets"),
                        ("order_item_csv_roundtrip", "order_items"),
                        ("keyword_text_roundtrip", "item_keywords"),
-                       ("rule_text_roundtrip", "association_rules")]:
+                       ("rule_text_roundtrip", "copurchase_rules")]:
         a = getattr(q, name)(spark, root)
         b = getattr(q, base)(spark, root)
         assert not diff(spark_rows(a), spark_rows(b, a.columns)), name

@@ -91,7 +91,7 @@ def test_known_sizes(spark, raw):
     lookup = attribution.member_lookup(catalogue.latest_catalogue_items(raw["items"]))
     owned = attribution.attributed_itemsets(attribution.itemset_members(sets, lookup))
     assert owned.where((F.size("items") >= 2) & F.col("tenant_id").isNotNull()).count() == n_owned
-    assert mining.association_rules(sets, 0.1).count() == n_rules
+    assert mining.copurchase_rules(sets, 0.1).count() == n_rules
     b.unpersist()
 
 
@@ -108,5 +108,5 @@ def test_all_history_sizes(spark, raw_sf001):
     lookup = attribution.member_lookup(catalogue.latest_catalogue_items(raw["items"]))
     owned = attribution.attributed_itemsets(attribution.itemset_members(sets, lookup))
     assert owned.where((F.size("items") >= 2) & F.col("tenant_id").isNotNull()).count() == 883
-    assert mining.association_rules(sets, 0.1).count() == 472
+    assert mining.copurchase_rules(sets, 0.1).count() == 472
     b.unpersist()

@@ -36,7 +36,7 @@ def test_no_cartesian_or_python(spark, root, name):
 
 
 @pytest.mark.parametrize("name", ["order_items", "attributed_itemsets", "basket_recommendations",
-                                  "item_keywords", "association_rules"])
+                                  "item_keywords", "copurchase_rules"])
 def test_shuffle_joins_give_the_same_rows(spark, root, name):
     from compare import spark_rows
     broadcast = spark_rows(getattr(q, name)(spark, root))

@@ -38,7 +38,7 @@ def test_schemas_are_typed(spark, data_dir):
         "struct<env:string,order_id:bigint,created_at:timestamp_ntz>"
 
 
-@pytest.mark.parametrize("name", ["support_policy", "size_threshold", "association_rules", "rule_lift",
+@pytest.mark.parametrize("name", ["support_policy", "size_threshold", "copurchase_rules", "rule_lift",
                                   "tenant_rule_job"])
 def test_doubles_agree_exactly(spark, data_dir, name):
     root = f"{data_dir}/sf0.01"
