@@ -123,6 +123,18 @@ def frequent_itemsets(baskets: DataFrame, min_count=2, num_partitions: int | Non
     return result
 
 
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Itemsets without a strict superset of the same count in their run.
+
+    Every set between two frequent sets is frequent itself, so it is enough to
+    take one item away from each set and drop what is left if its count is equal.
+    """
+    implied = (itemsets.where(F.size("items") >= 2)
+               .select("env", "window_days", "items", "freq", F.explode("items").alias("item_id"))
+               .select("env", "window_days", F.array_remove("items", F.col("item_id")).alias("items"), "freq"))
+    return itemsets.join(implied, ["env", "window_days", "items", "freq"], "left_anti")
+
+
 def copurchase_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CONFIDENCE,
                       max_broadcast_rows: int | None = None) -> DataFrame:
     """Rules X => {y} with freq(X and y) / freq(X) >= min_confidence (inclusive).

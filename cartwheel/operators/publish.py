@@ -8,7 +8,9 @@ the pointer only moves once the new slot holds fresh rows for every window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -151,34 +153,84 @@ def served_group_repeats(served_groups: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def _top(rows: DataFrame, group: list[str], order: list[F.Column], top: int) -> DataFrame:
+    """The first rows of each group with their ``rank``; Spark cuts groups to ``top`` rows before it shuffles them."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= int(top))
+
+
 def tenant_item_groups(active_groups: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` served item groups of each (env, window, tenant), most frequent first.
 
-    Ties are broken by the item list text, then the newest row, then the
-    keywords (NULL first); exact copies rank next to each other.  Ranks come from the distributed
-    range-partitioned rank, so one tenant with a large share of the rows is
-    still spread over many tasks; the limit is the report's purpose.
+    A group stored several times counts once, as its newest row (then the
+    one of the greatest frequency and the last keywords).  Ties are broken by
+    the item list text; the limit is the report's purpose.
     """
-    from cartwheel.operators.ranking import dense_position_rank
-    order = [F.col("frequency").desc(), F.col("item_list").asc(), F.col("time").desc(),
-             F.col("keywords").asc_nulls_first()]
-    ranked = dense_position_rank(active_groups.where(F.col("tenant_id").isNotNull()),
-                                 ["env", "timefield", "tenant_id"], order)
-    return (ranked.where(F.col("rank") <= int(top))
-            .select("env", "timefield", "tenant_id", "rank", "item_list", "frequency", "keywords"))
+    group = ["env", "timefield", "tenant_id"]
+    newest = (active_groups.where(F.col("tenant_id").isNotNull()).groupBy(*group, "item_list")
+              .agg(F.max(F.struct("time", "frequency", "keywords")).alias("newest"))
+              .select(*group, "item_list", "newest.frequency", "newest.keywords"))
+    return (_top(newest, group, [F.col("frequency").desc(), F.col("item_list").asc()], top)
+            .select(*group, "rank", "item_list", "frequency", "keywords"))
 
 
 def tenant_top_rules(served_rules: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` served rules of each (env, window, tenant), highest confidence first.
 
-    Rules without a tenant ('none') are left out.  Ties are broken by the
-    antecedent and consequent text, then the newest row; ranks come from the
-    distributed rank, and the limit is the report's purpose.
+    Rules without a tenant ('none') are left out, and a rule stored several
+    times counts once, as its newest row (then the one of the highest
+    confidence).  Ties are broken by the antecedent and consequent text; the
+    limit is the report's purpose.
+    """
+    group = ["env", "timefield", "tenant"]
+    newest = (served_rules.where(F.col("tenant").isNotNull() & (F.col("tenant") != "none"))
+              .groupBy(*group, "antecedent", "consequent").agg(F.max(F.struct("time", "confidence")).alias("newest"))
+              .select(*group, "antecedent", "consequent", "newest.confidence"))
+    order = [F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
+    return _top(newest, group, order, top).select(*group, "rank", "antecedent", "consequent", "confidence")
+
+
+def item_set(item_list: F.Column) -> F.Column:
+    """The distinct ids of a stored item list in ascending text order."""
+    return F.array_sort(F.array_distinct(F.split(item_list, ",")))
+
+
+def keyword_group_index(active_groups: DataFrame) -> DataFrame:
+    """One row per merchant, keyword (A-Z in lower case) and item group, with the group's newest frequency."""
+    lower = F.translate("keywords", string.ascii_uppercase, string.ascii_lowercase)
+    key = ["env", "timefield", "tenant_id", "keyword", "items"]
+    return (active_groups.select("env", "timefield", "tenant_id", F.explode(F.array_distinct(F.split(lower, ","))).alias("keyword"),
+                                 item_set(F.col("item_list")).alias("items"), "time", "frequency")
+            .where(F.col("keyword") != "")
+            .groupBy(*key).agg(F.max(F.struct("time", "frequency")).alias("newest"))
+            .select(*key, "newest.frequency"))
+
+
+def pointer_envs(pointer: DataFrame) -> DataFrame:
+    """The envs that have a pointer row."""
+    prefix = "item_group_"
+    return (pointer.where(F.col("tablename").startswith(prefix))
+            .select(F.expr(f"substring(tablename, {len(prefix) + 1})").alias("env")))
+
+
+def publication_preview(served_groups: DataFrame, pointer: DataFrame, routing: DataFrame) -> DataFrame:
+    """Item groups that differ between the slot readers see and the current one, per env.
+
+    ``change`` is 'added', 'dropped' or 'recounted'; a group stored several
+    times counts as its newest row.  One pass over the served rows of both
+    slots; the pointer has one row per env, so it is broadcast.
     """
-    from cartwheel.operators.ranking import dense_position_rank
-    order = [F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc(),
-             F.col("time").desc(), F.col("same_tenant").asc()]
-    owned = served_rules.where(F.col("tenant").isNotNull() & (F.col("tenant") != "none"))
-    ranked = dense_position_rank(owned, ["env", "timefield", "tenant"], order)
-    return (ranked.where(F.col("rank") <= int(top))
-            .select("env", "timefield", "tenant", "rank", "antecedent", "consequent", "confidence"))
+    moves = (routing.select(pointer_name(F.col("env")).alias("tablename"), "env", F.col("table_name").alias("new_table"))
+             .join(pointer.distinct(), "tablename").where(F.col("sign") != F.col("new_table"))
+             .select("env", "sign", "new_table"))
+    row = F.struct("time", "frequency")
+    sides = (served_groups.join(F.broadcast(moves), "env")
+             .where(F.col("table_name").isin(F.col("sign"), F.col("new_table")))
+             .groupBy("env", "timefield", item_set(F.col("item_list")).alias("items"))
+             .agg(F.max(F.when(F.col("table_name") == F.col("sign"), row)).alias("old"),
+                  F.max(F.when(F.col("table_name") == F.col("new_table"), row)).alias("new")))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped")
+              .when(~F.col("old.frequency").eqNullSafe(F.col("new.frequency")), "recounted"))
+    return (sides.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("env", "timefield", "items", "change", F.col("old.frequency").alias("old_frequency"),
+                    F.col("new.frequency").alias("new_frequency")))

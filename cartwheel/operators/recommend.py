@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import bounded_broadcast
@@ -37,3 +37,30 @@ def recommend(baskets: DataFrame, rules: DataFrame, item_freq: DataFrame,
             .select("env", "order_id", "items",
                     F.array_sort(F.array_except(F.coalesce("predicted", F.array().cast("array<bigint>")),
                                                 F.col("items"))).alias("prediction")))
+
+
+def related_items(baskets: DataFrame, latest_catalogue: DataFrame, top: int = 10) -> DataFrame:
+    """For each item the ``top`` items of its merchant most similar to it by the baskets that hold them.
+
+    Similarity is the number of baskets with both, divided by the geometric
+    mean of the baskets with either, so items that everybody buys do not lead
+    every list.  Each pair of a basket is counted once, in one direction.
+    """
+    held = baskets.select("env", "order_id", F.explode("items").alias("item_id"))
+    counts = held.groupBy("env", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    owned = held.join(latest_catalogue.where(F.col("tenant_id").isNotNull()).select("env", "item_id", "tenant_id"), ["env", "item_id"])
+    pairs = (owned.join(owned.withColumnRenamed("item_id", "other_id"), ["env", "order_id", "tenant_id"])
+             .where(F.col("item_id") < F.col("other_id"))
+             .groupBy("env", "tenant_id", "item_id", "other_id").agg(F.count(F.lit(1)).alias("together"))
+             .join(counts.withColumnRenamed("n", "n_item"), ["env", "item_id"])
+             .join(counts.withColumnsRenamed({"item_id": "other_id", "n": "n_other"}), ["env", "other_id"]))
+    ways = F.array(F.struct(F.col("item_id").alias("a"), F.col("other_id").alias("b")),
+                   F.struct(F.col("other_id").alias("a"), F.col("item_id").alias("b")))
+    # Whole numbers up to the root, so that equal similarities are equal doubles.
+    square = (F.col("together") * F.col("together")).cast("double") / (F.col("n_item") * F.col("n_other"))
+    both = pairs.select("env", "tenant_id", "together", square.alias("square"),
+                        (F.col("together") / F.sqrt(F.col("n_item") * F.col("n_other"))).alias("similarity"), F.explode(ways).alias("way"))
+    rank = F.row_number().over(Window.partitionBy("env", "way.a").orderBy(F.col("square").desc(), F.col("way.b")))
+    return (both.withColumn("rank", rank).where(F.col("rank") <= int(top))
+            .select("env", F.col("way.a").alias("item_id"), F.col("way.b").alias("related_item_id"), "tenant_id", "together",
+                    "similarity", "rank"))

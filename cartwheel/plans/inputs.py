@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.functions.columns import to_date
@@ -44,6 +45,11 @@ class Inputs:
         named = [self.raw(name).select("env") for name in ("header_lines", "detail_lines", "served_groups")]
         return sorted(row.env for row in reduce(DataFrame.union, named).distinct().collect())
 
+    def snapshot_envs(self, run_date) -> list[str]:
+        """Every env with order rows in the snapshot of a date."""
+        rows = self.raw("header_lines").select("env", "cdate").union(self.raw("detail_lines").select("env", "cdate"))
+        return sorted(row.env for row in rows.where(F.col("cdate") == F.lit(run_date)).select("env").distinct().collect())
+
     def headers(self) -> DataFrame:
         """Typed order headers of the run's snapshot."""
         return parsers.order_headers(self.raw("header_lines"), self.run_date)

@@ -101,8 +101,8 @@ def order_item_job(ctx: JobContext, envs=None) -> DataFrame:
     items = resolve.resolve_order_items(joined, _only_envs(inp.skus(), envs),
                                         _only_envs(inp.items(), envs), ctx.scope_tenant)
     bad = _only_envs(parsers.malformed_lines(
-        inp.raw("header_lines").where(F.col("cdate") == F.lit(ctx.run_date)),
-        inp.raw("detail_lines").where(F.col("cdate") == F.lit(ctx.run_date)),
+        parsers.snapshot_of(inp.raw("header_lines"), inp.run_date),
+        parsers.snapshot_of(inp.raw("detail_lines"), inp.run_date),
         inp.raw("sku_lines"), inp.raw("item_lines")), envs)
     ctx.store.commit("malformed", ctx.run_date, _env_runs(envs),
                      lambda p: bad.write.partitionBy("env").parquet(p))
@@ -373,20 +373,33 @@ def publish_job(ctx: JobContext, envs=None) -> DataFrame:
     """Move each ready env's pointer to its fresh slot; write the pointer last."""
     envs = ctx.envs(envs)
     gate = publish.freshness_gate(ctx.serving.groups(), routing_for(ctx, envs))
-    new_pointer = publish.pointer_update(ctx.serving.pointer(), gate).persist()
-    ctx.serving.write_pointer(new_pointer)
-    new_pointer.unpersist()
+    ready = gate.where("ready").select("env", "table_name").collect()  # one row per env
+    ctx.serving.move_pointers({f"item_group_{row.env}": row.table_name for row in ready})
     names = [f"item_group_{e}" for e in envs]
     return ctx.serving.pointer().where(F.col("tablename").isin(names))
 
 
+def readers_groups(ctx: JobContext) -> DataFrame:
+    """The item groups readers see, as the serving tables stand."""
+    return publish.active_item_groups(ctx.serving.groups(), ctx.serving.pointer())
+
+
 def env_refresh(ctx: JobContext, env: str, stop_after: str | None = None) -> DataFrame:
-    """Raw snapshot to published slot for one env, skipping completed stages.
+    """Refresh one env (see :func:`refresh`) and return its slot table."""
+    refresh(ctx, [env], stop_after)
+    table = {r["env"]: r["table_name"] for r in routing_for(ctx, [env]).collect()}[env]
+    return ctx.serving.groups().where((F.col("table_name") == table) & (F.col("env") == env))
+
+
+def refresh(ctx: JobContext, envs: list[str], stop_after: str | None = None) -> None:
+    """Raw snapshot to published slots, each stage for all ``envs`` at once, skipping completed runs.
 
     ``stop_after`` names a stage after which the run stops, as a job cut
     short would; rerunning without it finishes from the completed stages.
     """
-    envs, windows = [env], list(config.WINDOWS)
+    if not envs:
+        return
+    windows = list(config.WINDOWS)
     stages = [
         ("order_items", lambda: _ensure_order_items(ctx, envs)),
         ("baskets", lambda: _stored_baskets(ctx, _window_runs(envs, windows))),
@@ -405,8 +418,6 @@ def env_refresh(ctx: JobContext, env: str, stop_after: str | None = None) -> Dat
         run()
         if stop_after == name:
             raise StageStop(name)
-    table = {r["env"]: r["table_name"] for r in routing_for(ctx, envs).collect()}[env]
-    return ctx.serving.groups().where((F.col("table_name") == table) & (F.col("env") == env))
 
 
 class StageStop(RuntimeError):

@@ -3,7 +3,9 @@
 Every function takes ``(spark, tables_root, **params)`` and returns a lazy
 DataFrame with the query's documented columns.  ``tables_root`` holds one
 ``<table>.parquet`` per input table.  Queries that store outputs write under
-a fresh folder of the session's shared checkpoint folder.
+a fresh folder of the session's shared checkpoint folder.  Jobs take
+``store_root``, a lasting folder of the caller's: runs complete there are not
+computed again, and ``active_item_groups`` shows what was published there.
 """
 
 from __future__ import annotations
@@ -157,6 +159,18 @@ def bought_together_180d(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     return sets.where(F.size("items") >= 2).select("env", "items", "freq")
 
 
+def closed_itemsets(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
+                    min_count: int = 2) -> DataFrame:
+    """Frequent itemsets without those that a larger set with the same count implies."""
+    return mining.closed_itemsets(_itemsets(_inputs(spark, root, as_of), windows, min_count))
+
+
+def related_items(spark: SparkSession, root: str, as_of=AS_OF, window: int = 180, top: int = 10) -> DataFrame:
+    """For each item the merchant's items most closely bought with it."""
+    inp = _inputs(spark, root, as_of)
+    return recommend.related_items(_baskets(inp, [window]), catalogue.latest_catalogue_items(inp.items()), top)
+
+
 def run_counts(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
                min_count: int = 2) -> DataFrame:
     """Cutoff, basket count and itemset count per (env, window)."""
@@ -191,9 +205,10 @@ def rule_lift(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
     return mining.rule_measures(sets, counts, min_confidence)
 
 
-def ranked_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2) -> DataFrame:
+def ranked_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
+                 min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
     """Rules ranked per (env, window) by confidence with explicit tie-breaking."""
-    return ranking.ranked_rules(copurchase_rules(spark, root, as_of, min_count))
+    return ranking.ranked_rules(copurchase_rules(spark, root, as_of, min_count, min_confidence))
 
 
 def _thresholds(sets: DataFrame, target, trigger) -> DataFrame:
@@ -261,13 +276,14 @@ def support_for_budget(spark: SparkSession, root: str, as_of=AS_OF, windows=conf
 
 
 def mining_with_escalation(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
-                           min_count_floor: int = 2, budget: int = config.SIZE_TARGET) -> DataFrame:
+                           min_count_floor: int = 2, budget: int = config.SIZE_TARGET, envs=None) -> DataFrame:
     """First support level (0 to 3) per (env, window) whose itemset count fits ``budget``.
 
     Escalation only raises the count, so one mining at level 0's count gives
     the itemset count of every level exactly.
     """
-    b = _baskets(_inputs(spark, root, as_of), windows).persist()
+    b = _baskets(_inputs(spark, root, as_of), windows)
+    b = (b.where(F.col("env").isin(list(envs))) if envs else b).persist()
     counts = materialize(basket_ops.basket_counts(b))
     levels = None
     for level in range(4):
@@ -380,19 +396,22 @@ def cross_tenant_itemsets(spark: SparkSession, root: str, as_of=AS_OF, **prune)
         _members(_inputs(spark, root, as_of), with_keywords=False, **prune))
 
 
-def _rule_members(spark, root, as_of) -> DataFrame:
+def _rule_members(spark, root, as_of, **rule_params) -> DataFrame:
     inp = _inputs(spark, root, as_of)
-    return attribution.rule_members(copurchase_rules(spark, root, as_of), _lookup(inp, False))
+    return attribution.rule_members(copurchase_rules(spark, root, as_of, **rule_params), _lookup(inp, False))
 
 
-def rule_members(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def rule_members(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
+                 min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
     """Each item on either side of each rule with its tenant."""
-    return _rule_members(spark, root, as_of).drop("confidence")
+    return _rule_members(spark, root, as_of, min_count=min_count, min_confidence=min_confidence).drop("confidence")
 
 
-def attributed_rules(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def attributed_rules(spark: SparkSession, root: str, as_of=AS_OF, min_count: int = 2,
+                     min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
     """Each rule with its tenant when all its items share one."""
-    return attribution.attributed_rules(_rule_members(spark, root, as_of))
+    return attribution.attributed_rules(
+        _rule_members(spark, root, as_of, min_count=min_count, min_confidence=min_confidence))
 
 
 # ---------------------------------------------------------------- serving
@@ -418,12 +437,26 @@ def pointer_update(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
                                   freshness_gate(spark, root, as_of))
 
 
-def active_item_groups(spark: SparkSession, root: str) -> DataFrame:
-    """The served item groups readers currently see."""
+def active_item_groups(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The served item groups readers currently see, with what jobs published in ``store_root``."""
+    if store_root:
+        return jobs.readers_groups(jobs.JobContext.open(spark, root, store_root))
     return publish.active_item_groups(_served(spark, root, "served_groups"),
                                       _served(spark, root, "slot_pointer"))
 
 
+def keyword_group_index(spark: SparkSession, root: str) -> DataFrame:
+    """Search table from a keyword to the item groups that readers see, per merchant."""
+    return publish.keyword_group_index(active_item_groups(spark, root))
+
+
+def publication_preview(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Item groups that readers would gain, lose or see recounted once pointers name the current slots."""
+    pointer = _served(spark, root, "slot_pointer")
+    routing = publish.slot_routing(publish.pointer_envs(pointer), as_of)
+    return publish.publication_preview(_served(spark, root, "served_groups"), pointer, routing)
+
+
 def tenant_item_groups(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """Each tenant's most frequent item groups per env and window, as readers see them."""
     return publish.tenant_item_groups(active_item_groups(spark, root), top)
@@ -439,23 +472,25 @@ def served_group_repeats(spark: SparkSession, root: str) -> DataFrame:
     return publish.served_group_repeats(_served(spark, root, "served_groups"))
 
 
-def _job_ctx(spark, root, label, as_of=AS_OF, **params) -> jobs.JobContext:
-    return jobs.JobContext.open(spark, root, fresh_dir(spark, label), as_of, **params)
+def _job_ctx(spark, root, label, as_of=AS_OF, store_root=None, **params) -> jobs.JobContext:
+    return jobs.JobContext.open(spark, root, store_root or fresh_dir(spark, label), as_of, **params)
 
 
 def item_group_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, windows=config.WINDOWS,
-                   target: int = config.SIZE_TARGET, trigger: int | None = None) -> DataFrame:
+                   target: int = config.SIZE_TARGET, trigger: int | None = None,
+                   store_root: str | None = None) -> DataFrame:
     """Owned, keyword-labelled item groups, stored and loaded into the slot tables."""
-    ctx = _job_ctx(spark, root, "item-group-job", as_of, target=target, trigger=trigger,
+    ctx = _job_ctx(spark, root, "item-group-job", as_of, store_root, target=target, trigger=trigger,
                    use_policy=False)
     return jobs.item_group_job(ctx, envs, windows)
 
 
 def item_group_sharded_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
                            windows=config.WINDOWS, target: int = config.SIZE_TARGET,
-                           trigger: int | None = None) -> DataFrame:
+                           trigger: int | None = None,
+                           store_root: str | None = None) -> DataFrame:
     """Item groups claimed shard by shard over tenants (opt-in attribution)."""
-    ctx = _job_ctx(spark, root, "item-group-sharded", as_of, target=target, trigger=trigger,
+    ctx = _job_ctx(spark, root, "item-group-sharded", as_of, store_root, target=target, trigger=trigger,
                    use_policy=False)
     return jobs.item_group_job(ctx, envs, windows, sharded=True)
 
@@ -478,9 +513,10 @@ def expire_and_append(spark: SparkSession, root: str, as_of=AS_OF, env: str = "v
 
 
 def tenant_rule_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, level: int = 0,
-                    min_count_floor: int = 2) -> DataFrame:
+                    min_count_floor: int = 2,
+                    store_root: str | None = None) -> DataFrame:
     """Ranked, attributed 180-day rules, stored and loaded into the rule table."""
-    ctx = _job_ctx(spark, root, "tenant-rule-job", as_of, level=level, min_count_floor=min_count_floor)
+    ctx = _job_ctx(spark, root, "tenant-rule-job", as_of, store_root, level=level, min_count_floor=min_count_floor)
     return jobs.tenant_rule_job(ctx, envs)
 
 
@@ -504,43 +540,49 @@ def replace_slice(spark: SparkSession, root: str, as_of=AS_OF, env: str = "v1",
 # ---------------------------------------------------------------- jobs
 
 def order_item_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
-                   scope_tenant: bool = False) -> DataFrame:
+                   scope_tenant: bool = False,
+                   run_date=None, store_root: str | None = None) -> DataFrame:
     """Nightly join run: order items stored per env and run date."""
-    return jobs.order_item_job(_job_ctx(spark, root, "order-item-job", as_of, scope_tenant=scope_tenant),
+    return jobs.order_item_job(_job_ctx(spark, root, "order-item-job", as_of, store_root, run_date=run_date, scope_tenant=scope_tenant),
                                envs)
 
 
 def basket_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
-               windows=config.WINDOWS) -> DataFrame:
+               windows=config.WINDOWS,
+               run_date=None, store_root: str | None = None) -> DataFrame:
     """Nightly basket run: basket text per env, window and run date."""
-    return jobs.basket_job(_job_ctx(spark, root, "basket-job", as_of), envs, windows)
+    return jobs.basket_job(_job_ctx(spark, root, "basket-job", as_of, store_root, run_date=run_date), envs, windows)
 
 
 def itemset_mining_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
-                       windows=config.WINDOWS, level: int = 0, min_count_floor: int = 2) -> DataFrame:
+                       windows=config.WINDOWS, level: int = 0, min_count_floor: int = 2,
+                       store_root: str | None = None) -> DataFrame:
     """Nightly mining run at the policy's support, stored as itemset text."""
-    ctx = _job_ctx(spark, root, "itemset-mining-job", as_of, level=level, min_count_floor=min_count_floor)
+    ctx = _job_ctx(spark, root, "itemset-mining-job", as_of, store_root, level=level, min_count_floor=min_count_floor)
     return jobs.itemset_mining_job(ctx, envs, windows)
 
 
 def rule_mining_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, level: int = 0,
-                    min_count_floor: int = 2) -> DataFrame:
+                    min_count_floor: int = 2,
+                    store_root: str | None = None) -> DataFrame:
     """Rules of each env's 180-day run, stored as rule text."""
-    ctx = _job_ctx(spark, root, "rule-mining-job", as_of, level=level, min_count_floor=min_count_floor)
+    ctx = _job_ctx(spark, root, "rule-mining-job", as_of, store_root, level=level, min_count_floor=min_count_floor)
     return jobs.rule_mining_job(ctx, envs)
 
 
 def threshold_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, windows=config.WINDOWS,
-                  target: int = config.SIZE_TARGET, trigger: int | None = None) -> DataFrame:
+                  target: int = config.SIZE_TARGET, trigger: int | None = None,
+                  store_root: str | None = None) -> DataFrame:
     """Size thresholds of the stored runs, stored only for oversized runs."""
-    ctx = _job_ctx(spark, root, "threshold-job", as_of, target=target, trigger=trigger)
+    ctx = _job_ctx(spark, root, "threshold-job", as_of, store_root, target=target, trigger=trigger)
     return jobs.threshold_job(ctx, envs, windows)
 
 
 def prune_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, windows=config.WINDOWS,
-              target: int = config.SIZE_TARGET, trigger: int | None = None) -> DataFrame:
+              target: int = config.SIZE_TARGET, trigger: int | None = None,
+              store_root: str | None = None) -> DataFrame:
     """Pruned itemsets stored for the oversized runs."""
-    ctx = _job_ctx(spark, root, "prune-job", as_of, target=target, trigger=trigger)
+    ctx = _job_ctx(spark, root, "prune-job", as_of, store_root, target=target, trigger=trigger)
     return jobs.prune_job(ctx, envs, windows)
 
 
@@ -550,20 +592,32 @@ def keyword_job(spark: SparkSession, root: str, envs=None, run_date=None) -> Dat
     return jobs.keyword_job(ctx, envs)
 
 
-def publish_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None) -> DataFrame:
+def publish_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
+                store_root: str | None = None) -> DataFrame:
     """Pointer switched to each ready env's fresh slot; written last."""
-    return jobs.publish_job(_job_ctx(spark, root, "publish-job", as_of), envs)
+    return jobs.publish_job(_job_ctx(spark, root, "publish-job", as_of, store_root), envs)
 
 
 def env_refresh_job(spark: SparkSession, root: str, as_of=AS_OF, env: str = "v1", level: int = 0,
                     min_count_floor: int = 2, target: int = config.SIZE_TARGET,
-                    trigger: int | None = None) -> DataFrame:
+                    trigger: int | None = None,
+                    store_root: str | None = None) -> DataFrame:
     """Raw snapshot to published slot for one env; returns the env's slot table."""
-    ctx = _job_ctx(spark, root, f"env-refresh-{env}", as_of, level=level,
+    ctx = _job_ctx(spark, root, f"env-refresh-{env}", as_of, store_root, level=level,
                    min_count_floor=min_count_floor, target=target, trigger=trigger)
     return jobs.env_refresh(ctx, env)
 
 
+def all_env_refresh(spark: SparkSession, root: str, as_of=AS_OF, level: int = 0, min_count_floor: int = 2,
+                    target: int = config.SIZE_TARGET, trigger: int | None = None,
+                    store_root: str | None = None) -> DataFrame:
+    """Refresh and publish every env of the run date's snapshot; returns the item groups readers then see."""
+    ctx = _job_ctx(spark, root, "all-env-refresh", as_of, store_root, level=level,
+                   min_count_floor=min_count_floor, target=target, trigger=trigger)
+    jobs.refresh(ctx, ctx.inputs.snapshot_envs(ctx.run_date))
+    return jobs.readers_groups(ctx)
+
+
 def resume_env_refresh(spark: SparkSession, root: str, store_root: str, as_of=AS_OF, env: str = "v1",
                        level: int = 0, min_count_floor: int = 2, target: int = config.SIZE_TARGET,
                        trigger: int | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ The published tables (item groups, rules, pointer) are the starting point and
 are never rewritten.  Each replaced slice -- one (slot table, env, window) of
 item groups or one (env, window) of rules -- is stored as its own committed
 attempt; the current table is the published rows outside the replaced slices
-plus the replacements.  The pointer is stored whole (it has one row per env)
-and is committed only after everything it points at is complete.
+plus the replacements.  Each env's pointer row is a slice of its own, so that
+several envs can be published at once; it is committed only after everything it
+points at is complete.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cartwheel.plans.store import RunStore
 
 GROUP_SLICE_KEYS = ["table_name", "env", "timefield"]
 RULE_SLICE_KEYS = ["env", "timefield"]
-POINTER_KEYS = (("version", "current"),)
+POINTER_KEYS = ["tablename"]
 
 
 class ServingTables:
@@ -72,13 +73,16 @@ class ServingTables:
 
     # ------------------------------------------------------------ pointer
     def pointer(self) -> DataFrame:
-        """The newest committed pointer, else the published one."""
-        folder = self.store.attempt_of("serving_pointer", None, POINTER_KEYS)
-        if folder is None:
-            return self.published_pointer
-        return self.spark.read.schema(self.published_pointer.schema).parquet(folder)
-
-    def write_pointer(self, pointer: DataFrame) -> None:
-        """Store a new pointer version; readers switch when its marker lands."""
-        self.store.commit("serving_pointer", None, [POINTER_KEYS],
-                          lambda path: pointer.coalesce(1).write.parquet(path))
+        """The pointer table as it stands."""
+        return self._overlay("serving_pointer", POINTER_KEYS, self.published_pointer)
+
+    def move_pointers(self, signs: dict[str, str]) -> None:
+        """Let the named pointer rows name other slots; rows that do not exist are not added.
+
+        Readers of an env switch when its marker lands.
+        """
+        known = self.published_pointer.where(F.col("tablename").isin(list(signs))).select("tablename").distinct()
+        rows = [(row.tablename, signs[row.tablename]) for row in known.collect()]
+        if rows:
+            moved = self.spark.createDataFrame(rows, self.published_pointer.schema)
+            self._replace("serving_pointer", POINTER_KEYS, [(name,) for name, _ in rows], moved.coalesce(1))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ Keys = tuple[tuple[str, object], ...]
 
 
 def _keys_path(keys: Keys) -> str:
-    return "/".join(f"{k}={v}" for k, v in keys)
+    return "/".join(f"{k}={quote(str(v), safe='')}" for k, v in keys)
 
 
 class RunStore:
@@ -85,7 +86,7 @@ class RunStore:
         out = []
         for path in self.glob(pattern):
             rel = path.split("/_done/", 1)[1]
-            out.append(dict(part.split("=", 1) for part in rel.split("/")))
+            out.append({k: unquote(v) for k, v in (part.split("=", 1) for part in rel.split("/"))})
         return out
 
     def marker(self, stage: str, run_date, keys: Keys) -> str:

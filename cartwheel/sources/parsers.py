@@ -43,7 +43,7 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
 LATEST = "latest"
 
 
-def _for_run(raw: DataFrame, run_date) -> DataFrame:
+def snapshot_of(raw: DataFrame, run_date) -> DataFrame:
     """Rows of one snapshot: a date, ``'latest'`` (each env's newest) or None (all)."""
     if run_date is None:
         return raw
@@ -56,7 +56,7 @@ def _for_run(raw: DataFrame, run_date) -> DataFrame:
 def classify_headers(header_lines: DataFrame, run_date=None) -> DataFrame:
     """Order headers 'order_id \\001 created_at', exactly two fields."""
     f = split_fields("line")
-    parsed = _for_run(header_lines, run_date).select(
+    parsed = snapshot_of(header_lines, run_date).select(
         "env", "cdate", "line",
         F.size(f).alias("n_fields"),
         parse_long(field(f, 0)).alias("order_id"),
@@ -72,7 +72,7 @@ def classify_lines(detail_lines: DataFrame, run_date=None) -> DataFrame:
     """Order lines 'created_at \\001 tenant \\001 order \\001 sku \\001 name'."""
     f = split_fields("line")
     sku_text = field(f, 3)
-    parsed = _for_run(detail_lines, run_date).select(
+    parsed = snapshot_of(detail_lines, run_date).select(
         "env", "cdate", "line",
         F.size(f).alias("n_fields"),
         parse_wallclock(field(f, 0)).alias("created_at"),
@@ -127,7 +127,7 @@ def order_headers(header_lines: DataFrame, run_date=None) -> DataFrame:
     checks the shape, the typed values catch overflow and impossible dates.
     """
     f = split_fields("line")
-    typed = _for_run(header_lines, run_date).where(F.col("line").rlike(HEADER_SHAPE)).select(
+    typed = snapshot_of(header_lines, run_date).where(F.col("line").rlike(HEADER_SHAPE)).select(
         "env", F.get(f, 0).try_cast("bigint").alias("order_id"),
         parse_wallclock(F.get(f, 1), shape_checked=True).alias("created_at"))
     return typed.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
@@ -141,7 +141,7 @@ def order_lines(detail_lines: DataFrame, run_date=None) -> DataFrame:
     """
     f = split_fields("line")
     sku_text = F.get(f, 3)
-    typed = _for_run(detail_lines, run_date).where(F.col("line").rlike(LINE_SHAPE)).select(
+    typed = snapshot_of(detail_lines, run_date).where(F.col("line").rlike(LINE_SHAPE)).select(
         "env", parse_wallclock(F.get(f, 0), shape_checked=True).alias("created_at"),
         parse_long(F.get(f, 1)).alias("tenant_id"),
         F.get(f, 2).try_cast("bigint").alias("order_id"),

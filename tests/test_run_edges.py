@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cartwheel.plans import jobs
 from cartwheel.plans import queries as q
 from cartwheel.plans.inputs import Inputs
 from cartwheel.sources import parsers
+from compare import spark_rows
 
 
 def test_mining_jobs_of_a_run_without_itemsets_are_empty(spark, data_dir):
@@ -36,3 +38,33 @@ def test_a_final_line_break_is_not_part_of_a_time(spark):
 def test_the_replaced_slice_is_the_requested_window(spark, data_dir):
     rows = q.replace_slice(spark, f"{data_dir}/sf0.001", window_days=90)
     assert not rows.where("env = 'v1' and timefield = '90'").isEmpty()
+
+
+def test_readers_see_what_a_nightly_run_published(spark, data_dir, work_dir):
+    root = f"{data_dir}/sf0.001"
+    before = spark_rows(q.active_item_groups(spark, root))
+    first = spark_rows(q.all_env_refresh(spark, root, store_root=work_dir))
+    assert first != before
+    assert spark_rows(q.active_item_groups(spark, root, store_root=work_dir)) == first
+    assert spark_rows(q.all_env_refresh(spark, root, store_root=work_dir)) == first
+
+
+def test_publications_of_several_envs_keep_each_other(spark, data_dir, work_dir):
+    first, second = (jobs.JobContext.open(spark, f"{data_dir}/sf0.001", work_dir).serving for _ in range(2))
+    first.move_pointers({"item_group_v1": "a", "item_group_unknown": "x"})
+    second.move_pointers({"item_group_v2": "b"})
+    signs = {row.tablename: row.sign for row in first.pointer().collect()}
+    assert (signs["item_group_v1"], signs["item_group_v2"]) == ("a", "b")
+    assert signs.keys() == {row.tablename for row in first.published_pointer.collect()}
+
+
+def test_oversized_runs_are_pruned_and_stored(spark, data_dir, work_dir):
+    root, run = f"{data_dir}/sf0.01", {"envs": ["v1"], "windows": [180]}
+    sets = q.itemset_mining_job(spark, root, store_root=work_dir, **run)
+    size = sets.count()
+    limits = {"target": size // 2, "trigger": size // 2}
+    thresholds = q.threshold_job(spark, root, store_root=work_dir, **run, **limits).collect()
+    assert [row.n_itemsets for row in thresholds] == [size]
+    pruned = q.prune_job(spark, root, store_root=work_dir, **run, **limits)
+    assert spark_rows(pruned) == spark_rows(sets.where(sets.freq >= thresholds[0].threshold))
+    assert 0 < pruned.count() < size
