@@ -11,16 +11,23 @@ from cartwheel.llm.storage import stored
 def components(edges: DataFrame) -> DataFrame:
     """The smallest ``node`` reachable from each (``label``), for edges ``a``, ``b``.
 
-    Each round takes the smallest label among the neighbours and then the label
-    of that label, so that long chains shorten by more than one step a round.
+    Each round moves every node to the smallest of its neighbours and itself,
+    and from there one step further.  The ends of edges move along, and edges
+    within one node leave, so that later rounds have less to do.  The number of
+    rounds stays small if ids are random along a chain, as hashes are.
     """
-    both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
-    while True:
-        near = (both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near")))
-        lower = labels.join(near, labels.node == near.a).select("node", "label", F.least("label", "near").alias("next"))
-        beyond = labels.select(F.col("node").alias("next"), F.col("label").alias("beyond"))
-        labels = stored(lower.join(beyond, "next").select("node", F.least("next", "beyond").alias("label"),
-                                                          (F.least("next", "beyond") < F.col("label")).alias("moved")), "labels")
-        if labels.where("moved").isEmpty():
-            return labels.select("node", "label")
+    def between(rows: DataFrame) -> DataFrame:
+        return stored(rows.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(), "edges")
+
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels, left = stored(nodes.select("node", F.col("node").alias("label")), "labels"), between(edges)
+    while not left.isEmpty():
+        lowest = (left.select(F.col("a").alias("node"), F.col("a").alias("near")).union(left.select("b", "a"))
+                  .union(left.select("a", "b")).groupBy("node").agg(F.min("near").alias("near")))
+        step = stored(lowest, "steps")
+        moves = stored(step.join(step.select(F.col("node").alias("near"), F.col("near").alias("to")), "near").select("node", "to"), "moves")
+        labels = stored(labels.join(moves.withColumnRenamed("node", "label"), "label", "left")
+                        .select("node", F.coalesce("to", "label").alias("label")), "labels")
+        left = between(left.join(moves.withColumnsRenamed({"node": "a", "to": "x"}), "a")
+                       .join(moves.withColumnsRenamed({"node": "b", "to": "y"}), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    return labels

@@ -342,6 +342,16 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(similar("x", "y")).select("a", "b"))
 
 
+def connected(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets (``id``, ``label``, ...) with one label for all groups that links join."""
+    label = labelled.select("id", "label")
+    between = stored(links.join(label.withColumnsRenamed({"id": "a", "label": "x"}), "a")
+                     .join(label.withColumnsRenamed({"id": "b", "label": "y"}), "b")
+                     .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "links")
+    groups = components(between).where("node <> label").select(F.col("node").alias("label"), F.col("label").alias("to"))
+    return labelled.join(if_small(groups), "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -369,17 +379,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     plain = sets.withColumns({"label": F.col("id"), "fame": F.lit(0).cast("bigint")})
     famous = stored(fame(segments(plain, FIRST_ROUND)), "fame")
     ranked = plain.drop("fame").join(if_small(famous), "id", "left").fillna(0, ["fame"])
-    links, labelled = None, ranked
+    labelled = ranked
     for _ in range(CENTRAL_ROUNDS):
-        found = verified(candidates(segments(labelled, FIRST_ROUND), star=True), sets)
-        links = stored(found if links is None else links.unionByName(found), "links")
-        groups = components(links).withColumnRenamed("node", "id")
-        labelled = ranked.drop("label").join(if_small(groups), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    more = stored(verified(stored(candidates(segments(labelled)), "pairs"), sets), "links")
-    groups = components(links.unionByName(more))
+        labelled = connected(labelled, verified(stored(candidates(segments(labelled, FIRST_ROUND), star=True), "pairs"), sets))
+    labelled = connected(labelled, verified(stored(candidates(segments(labelled)), "pairs"), sets))
+    groups = labelled.where("id <> label").select(F.col("id").alias("name"), "label")
 
     alone = counted.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
-    member = (counted.where("n > 0").join(if_small(groups.withColumnRenamed("node", "name")), "name", "left")
+    member = (counted.where("n > 0").join(if_small(groups), "name", "left")
               .select("id", "n", F.coalesce("label", "name").alias("group")))
     smallest = (member.groupBy("group").agg(F.min(F.nullif("id", F.lit(NO_ID))).alias("smallest"), F.count(F.lit(1)).alias("rows"))
                 .where("rows > 1").select("group", "smallest"))
