@@ -11,10 +11,10 @@ An exact similarity join in three steps.
    follows from what they are expected to cost.
 3. Candidates are verified on the full sets, and links become components.
 
-Near copies of one text form large groups that agree on most segments.  A first
-round over a part of the index links each set to one partner, and the second
-compares only sets that are not connected yet, so that groups are not expanded
-into all their pairs.
+Near copies of one text form large groups that agree on most segments.  Rounds
+over a part of the index first link each set to one partner, then each two groups
+through the sets that agree most.  The whole index is compared only for sets that
+are not connected yet, so that groups are not expanded into all their pairs.
 """
 
 from __future__ import annotations
@@ -39,9 +39,8 @@ SHINGLE_WORDS = 5
 PART_BYTES = 16 << 20
 SEGMENT_PART_BYTES = 2 << 20
 
-# Every so many segments count in the rounds that link sets to the centres of large groups, and how many there are.
-FIRST_ROUND = 8
-CENTRAL_ROUNDS = 2
+# The rounds before the whole index is compared take one of so many shares of it each.
+SHARES = 8
 
 # Sizes grow by this from band to band: the size ratio of two linked sets at most.
 BANDS = [1]
@@ -179,8 +178,8 @@ MEMBER = np.dtype([("id", "<i8"), ("label", "<i8"), ("fame", "<i8"), ("n", "<i4"
 SEGMENTS = "part int, names binary, owner binary, members binary, sketches binary"
 
 
-def segments(sets: DataFrame, sample: int = 1) -> DataFrame:
-    """Segment names of all sets (or one in ``sample``), dealt out by name, with what is known of their owners."""
+def segments(sets: DataFrame, share: int | None = None) -> DataFrame:
+    """Segment names of all sets (or one share of them), dealt out by name, with what is known of their owners."""
     histogram = dict(sets.groupBy(band_of(F.col("n")).alias("band")).count().collect())  # a row per band of sizes
     plan = {k: allocate(k, histogram.get(k, 0) + histogram.get(k + 1, 0)) for k in {*histogram, *(k - 1 for k in histogram if k)}}
     parts = max(1, (sets.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // SEGMENT_PART_BYTES)
@@ -192,7 +191,7 @@ def segments(sets: DataFrame, sample: int = 1) -> DataFrame:
                 tokens = np.frombuffer(packed, "<u8")
                 for band in range(np.searchsorted(BANDS, -(-3 * n // 4), side="right") - 1, np.searchsorted(BANDS, n, side="right")):
                     found = segment_names(tokens, band, *plan[band])
-                    found = found[(found >> np.uint64(1)) % np.uint64(sample) == 0] if sample > 1 else found
+                    found = found if share is None else found[(found >> np.uint64(1)) % np.uint64(SHARES) == share]
                     owner.append(np.full(len(found), len(members), np.uint32))
                     members.append((id_, label, fame, n, band))
                     sketches.append(sketch(tokens, band))
@@ -229,19 +228,26 @@ def fame(sampled: DataFrame) -> DataFrame:
     return sampled.groupBy("part").applyInPandas(count, "id bigint, fame bigint").groupBy("id").agg(F.sum("fame").alias("fame"))
 
 
-def candidates(named: DataFrame, star: bool = False) -> DataFrame:
+def candidates(named: DataFrame, keep: str = "all") -> DataFrame:
     """Pairs of sets (``a``, ``b``) with different labels that may be linked.
 
-    With ``star`` each set gets one partner: of the most famous set of each of
-    its segments, the one it meets most often.
+    To ``keep`` the "central" ones leaves each set one partner: of the most famous
+    set of each of its segments, the one it meets most often.  To keep the "nearest"
+    ones leaves two labels one pair: the one that meets most often in a part.
     """
+    star = keep == "central"
+
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         names, owner, members = read_segments(rows)
         sketches = np.frombuffer(b"".join(rows["sketches"]), np.uint8)
         a, b, times = agreeing(names, owner, members, sketches, star)
-        return pd.DataFrame({"a": members["id"][a], "b": members["id"][b], "times": times})
+        x, y = np.sort([members["label"][a], members["label"][b]], axis=0)
+        found = pd.DataFrame({"a": members["id"][a], "b": members["id"][b], "times": times, "x": x, "y": y})
+        return found.sort_values("times", ascending=False).drop_duplicates(["x", "y"]) if keep == "nearest" else found
 
-    pairs = named.groupBy("part").applyInPandas(meet, "a bigint, b bigint, times bigint")
+    pairs = named.groupBy("part").applyInPandas(meet, "a bigint, b bigint, times bigint, x bigint, y bigint")
+    if keep == "nearest":
+        return pairs.groupBy("x", "y").agg(F.max_by(F.struct("a", "b"), "times").alias("pair")).select("pair.*")
     if star:
         return pairs.groupBy("a", "b").agg(F.sum("times").alias("times")).groupBy("b").agg(F.max_by("a", "times").alias("a")).select("a", "b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -377,11 +383,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     sets = stored(texts.select(F.col("name").alias("id"), "n", tokens("text").alias("tokens")), "shingle-sets")
     plain = sets.withColumns({"label": F.col("id"), "fame": F.lit(0).cast("bigint")})
-    famous = stored(fame(segments(plain, FIRST_ROUND)), "fame")
+    famous = stored(fame(segments(plain, 0)), "fame")
     ranked = plain.drop("fame").join(if_small(famous), "id", "left").fillna(0, ["fame"])
     labelled = ranked
-    for _ in range(CENTRAL_ROUNDS):
-        labelled = connected(labelled, verified(stored(candidates(segments(labelled, FIRST_ROUND), star=True), "pairs"), sets))
+    for share, keep in enumerate(["central", "nearest", "nearest"]):
+        labelled = connected(labelled, verified(stored(candidates(segments(labelled, share), keep), "pairs"), sets))
     labelled = connected(labelled, verified(stored(candidates(segments(labelled)), "pairs"), sets))
     groups = labelled.where("id <> label").select(F.col("id").alias("name"), "label")
 
