@@ -106,6 +106,11 @@ def order_item_job(ctx: JobContext, envs=None) -> DataFrame:
         inp.raw("sku_lines"), inp.raw("item_lines")), envs)
     ctx.store.commit("malformed", ctx.run_date, _env_runs(envs),
                      lambda p: bad.write.partitionBy("env").parquet(p))
+    return store_order_items(ctx, items, envs)
+
+
+def store_order_items(ctx: JobContext, items: DataFrame, envs) -> DataFrame:
+    """Make ``items`` the run date's order items of ``envs`` and read them back."""
     ctx.store.commit("order_items", ctx.run_date, _env_runs(envs),
                      lambda p: formats.write_order_items(items, p))
     return stored_order_items(ctx, envs)

@@ -19,10 +19,11 @@ from cartwheel.operators import (attribution, baskets as basket_ops, catalogue,
                                  mining, publish, ranking, recommend, resolve, support)
 from cartwheel.plans import jobs
 from cartwheel.plans.inputs import Inputs
+from cartwheel.plans.store import RunStore
 from cartwheel.session import fresh_dir, materialize
 from cartwheel.sources import formats, parsers
 from cartwheel.sources.tables import latest_snapshot_rows as _latest_snapshot_rows
-from cartwheel.sources.tables import union_sources
+from cartwheel.sources.tables import scan_optional, union_sources
 from cartwheel.streaming import orders as streams
 
 AS_OF = config.DEFAULT_AS_OF
@@ -56,11 +57,14 @@ def catalogue_items(spark: SparkSession, root: str) -> DataFrame:
     return _inputs(spark, root).items()
 
 
-def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows every parser rejects, with the first failing check."""
+def malformed_lines(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Raw rows every parser rejects, with the first failing check, stored as a quarantine table."""
     inp = _inputs(spark, root)
-    return parsers.malformed_lines(inp.raw("header_lines"), inp.raw("detail_lines"),
-                                   inp.raw("sku_lines"), inp.raw("item_lines"))
+    bad = parsers.malformed_lines(inp.raw("header_lines"), inp.raw("detail_lines"),
+                                  inp.raw("sku_lines"), inp.raw("item_lines"))
+    store = RunStore(spark, store_root or fresh_dir(spark, "quarantine"))
+    folder = store.commit("quarantine", None, [(("rows", "malformed"),)], bad.write.parquet)
+    return spark.read.schema(bad.schema).parquet(folder)
 
 
 def latest_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -321,11 +325,14 @@ def keyword_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return formats.read_keywords(spark, path).select("env", "item_id", "tenant_id", "keywords")
 
 
-def order_item_csv_roundtrip(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Order items written as headerless comma-separated text per env and read back."""
-    path = fresh_dir(spark, "order-item-csv")
-    formats.write_order_items(order_items(spark, root, as_of), path)
-    return formats.read_order_items(spark, path)
+def order_item_csv_roundtrip(spark: SparkSession, root: str, as_of=AS_OF, run_date=None,
+                             store_root: str | None = None) -> DataFrame:
+    """Order items written as headerless comma-separated text per env and run date and read back.
+
+    Writing again to the same store replaces the run date's order items.
+    """
+    ctx = _job_ctx(spark, root, "order-item-csv", as_of, store_root, run_date=run_date)
+    return jobs.store_order_items(ctx, _order_items(ctx.inputs), ctx.envs())
 
 
 def basket_text_roundtrip(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -530,11 +537,12 @@ def tenant_rule_records_roundtrip(spark: SparkSession, root: str, as_of=AS_OF) -
 
 
 def replace_slice(spark: SparkSession, root: str, as_of=AS_OF, env: str = "v1",
-                  window_days: int = config.RULE_WINDOW) -> DataFrame:
-    """The served rule table with one (env, window) slice replaced by new rules."""
-    ctx = _job_ctx(spark, root, "replace-slice", as_of)
+                  window_days: int = config.RULE_WINDOW, store_root: str | None = None) -> DataFrame:
+    """The served rule table after one (env, window) slice is replaced by new rules; only the slice is written."""
+    ctx = _job_ctx(spark, root, "replace-slice", as_of, store_root)
     new = publish.served_rule_rows(jobs.tenant_rules(ctx, [env])).withColumn("timefield", F.lit(str(window_days)))
-    return publish.replace_slice(_served(spark, root, "served_rules"), new, env, window_days)
+    ctx.serving.replace_rules([(env, window_days)], new)
+    return ctx.serving.rules()
 
 
 # ---------------------------------------------------------------- jobs
@@ -675,6 +683,16 @@ def _resolved_stream(spark, root, lines_source, as_of, run_date, files_per_batch
     return streams.resolved_stream(raw, inp.headers(), inp.skus(), inp.items(), as_of, inp.run_date)
 
 
+def _same_windows(spark: SparkSession, work: str, as_of) -> None:
+    """Refuse to resume a stream whose state was cut to the windows of another instant."""
+    store = RunStore(spark, work)
+    known = store.read_text(f"{work}/as_of")
+    if known is None:
+        store.write_text(f"{work}/as_of", str(as_of))
+    elif known != str(as_of):
+        raise ValueError(f"the stream in {work} keeps the windows of {known}; use a new folder for {as_of}")
+
+
 def stream_order_items(spark: SparkSession, root: str, as_of=AS_OF, run_date=None,
                        lines_source: str | None = None, work_dir: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
@@ -686,8 +704,7 @@ def stream_order_items(spark: SparkSession, root: str, as_of=AS_OF, run_date=Non
     work = work_dir or fresh_dir(spark, "stream-order-items")
     resolved = _resolved_stream(spark, root, lines_source, as_of, run_date, files_per_batch)
     streams.stream_order_items(resolved, f"{work}/sink", f"{work}/checkpoint")
-    return spark.read.schema("env string, order_id bigint, item_id bigint, created_at timestamp_ntz") \
-        .parquet(f"{work}/sink")
+    return scan_optional(spark, f"{work}/sink", "env string, order_id bigint, item_id bigint, created_at timestamp_ntz")
 
 
 def stream_baskets(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
@@ -695,6 +712,7 @@ def stream_baskets(spark: SparkSession, root: str, as_of=AS_OF, windows=config.W
                    files_per_batch: int | None = None) -> DataFrame:
     """Per-order baskets kept as streaming state while order lines arrive."""
     work = work_dir or fresh_dir(spark, "stream-baskets")
+    _same_windows(spark, work, as_of)
     resolved = _resolved_stream(spark, root, lines_source, as_of, None, files_per_batch)
     streams.stream_baskets(resolved, as_of, f"{work}/log", f"{work}/checkpoint", windows)
     return streams.current_baskets(spark, f"{work}/log")
@@ -705,6 +723,7 @@ def stream_pair_counts(spark: SparkSession, root: str, as_of=AS_OF, windows=conf
                        files_per_batch: int | None = None) -> DataFrame:
     """Running counts of item pairs bought in the same order."""
     work = work_dir or fresh_dir(spark, "stream-pairs")
+    _same_windows(spark, work, as_of)
     resolved = _resolved_stream(spark, root, lines_source, as_of, None, files_per_batch)
     streams.stream_order_pairs(resolved, as_of, f"{work}/pairs", f"{work}/checkpoint", windows)
     return streams.pair_counts(spark, f"{work}/pairs")

@@ -37,7 +37,7 @@ def latest_snapshot_rows(header_lines: DataFrame, detail_lines: DataFrame) -> Da
     return per_source(header_lines, "header").unionByName(per_source(detail_lines, "line"))
 
 
-def scan_optional(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA,
+def scan_optional(spark: SparkSession, path: str, schema: StructType | str = RAW_SCHEMA,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path``; a path that does not exist reads as an empty relation."""
     try:

@@ -16,7 +16,7 @@ from cartwheel.operators import baskets as basket_ops
 from cartwheel.operators import resolve
 from cartwheel.operators.joins import bounded_broadcast
 from cartwheel.sources import parsers
-from cartwheel.sources.tables import RAW_SCHEMA
+from cartwheel.sources.tables import RAW_SCHEMA, scan_optional
 
 
 def line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -88,9 +88,9 @@ def stream_baskets(resolved: DataFrame, as_of, log: str, checkpoint: str,
 
 
 def current_baskets(spark: SparkSession, log: str) -> DataFrame:
-    """The latest basket of every (env, window, order) in a basket log."""
+    """The latest basket of every (env, window, order) in a basket log; none before the first lines arrive."""
     schema = "env string, window_days int, order_id bigint, items array<bigint>, batch_id bigint"
-    return (spark.read.schema(schema).parquet(log)
+    return (scan_optional(spark, log, schema)
             .groupBy("env", "window_days", "order_id")
             .agg(F.max_by("items", "batch_id").alias("items")))
 
@@ -122,6 +122,6 @@ def pair_counts(spark: SparkSession, sink: str) -> DataFrame:
     Counting distinct orders makes a replayed write harmless.
     """
     schema = "env string, window_days int, order_id bigint, items array<bigint>"
-    return (spark.read.schema(schema).parquet(sink)
+    return (scan_optional(spark, sink, schema)
             .groupBy("env", "window_days", "items")
             .agg(F.count_distinct("order_id").cast("bigint").alias("freq")))

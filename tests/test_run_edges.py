@@ -1,7 +1,9 @@
 """Runs without rows, envs that no setting names, and ids that end in a line break."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import jobs
@@ -68,3 +70,24 @@ def test_oversized_runs_are_pruned_and_stored(spark, data_dir, work_dir):
     pruned = q.prune_job(spark, root, store_root=work_dir, **run, **limits)
     assert spark_rows(pruned) == spark_rows(sets.where(sets.freq >= thresholds[0].threshold))
     assert 0 < pruned.count() < size
+
+
+def test_stored_outputs_can_be_written_again(spark, data_dir, work_dir):
+    root = f"{data_dir}/sf0.001"
+    first, again = (spark_rows(q.order_item_csv_roundtrip(spark, root, store_root=work_dir)) for _ in range(2))
+    assert first == again == spark_rows(q.order_items(spark, root))
+    assert spark_rows(q.malformed_lines(spark, root, store_root=work_dir)) == spark_rows(q.malformed_lines(spark, root))
+
+
+def test_a_replaced_rule_slice_is_stored(spark, data_dir, work_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = spark_rows(q.replace_slice(spark, root, window_days=90, store_root=work_dir))
+    assert rows == spark_rows(jobs.JobContext.open(spark, root, work_dir).serving.rules())
+
+
+def test_a_stream_starts_empty_and_keeps_its_instant(spark, data_dir, work_dir):
+    root, incoming = f"{data_dir}/sf0.001", f"{work_dir}/incoming"
+    os.makedirs(incoming)
+    assert q.stream_baskets(spark, root, lines_source=incoming, work_dir=f"{work_dir}/baskets").isEmpty()
+    with pytest.raises(ValueError):
+        q.stream_baskets(spark, root, as_of="2027-01-01 00:00:00", lines_source=incoming, work_dir=f"{work_dir}/baskets")
