@@ -167,3 +167,6 @@ def test_licence_notices(spark, data_dir):
     texts = ["x\nLicensed under the MIT license.", "He lost his driving license last year in the big accident.", None, ""]
     found = licences.licence_notices(frame(spark, texts), model).where("confirmed").collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(0, 1, "mit")]
+    short = ["Distributed under GPLv3.", "Released under CC0 1.0.", "All rights reserved."]
+    found = licences.licence_notices(frame(spark, short), model).where("confirmed").collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(0, "gpl"), (1, "public-domain"), (2, "all-rights-reserved")]
