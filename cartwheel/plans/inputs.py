@@ -40,10 +40,10 @@ class Inputs:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
-    def envs(self) -> list[str]:
-        """Every env that has orders or served item groups; one short name each."""
-        named = [self.raw(name).select("env") for name in ("header_lines", "detail_lines", "served_groups")]
-        return sorted(row.env for row in reduce(DataFrame.union, named).distinct().collect())
+    def envs(self, tables: tuple[str, ...] = ("header_lines", "detail_lines", "served_groups")) -> list[str]:
+        """Every env that has rows in one of the tables, by default orders or served item groups; one short name each."""
+        named = [self.raw(name).select("env") for name in tables]
+        return sorted(row.env for row in reduce(DataFrame.union, named).where("env is not null").distinct().collect())
 
     def snapshot_envs(self, run_date) -> list[str]:
         """Every env with order rows in the snapshot of a date."""

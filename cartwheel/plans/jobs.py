@@ -91,10 +91,11 @@ def order_item_job(ctx: JobContext, envs=None) -> DataFrame:
     """Resolve the run date's order snapshot to order items and store them.
 
     Malformed raw lines are stored beside them as a quarantine.  A rerun
-    writes a fresh attempt that replaces the run date's output.
+    writes a fresh attempt that replaces the run date's output.  Without
+    ``envs``, every env with rows in one of the four raw exports takes part.
     """
-    envs = ctx.envs(envs)
     inp = ctx.inputs
+    envs = list(envs) if envs else inp.envs(("header_lines", "detail_lines", "sku_lines", "item_lines"))
     headers = _only_envs(inp.headers(), envs)
     lines = _only_envs(inp.lines(), envs)
     joined = resolve.join_order_lines(headers, lines, ctx.as_of)
@@ -248,19 +249,20 @@ def serving_itemsets(ctx: JobContext, envs, windows) -> DataFrame:
 
 # ---------------------------------------------------------------- keywords and attribution
 
-def catalogue_for(ctx: JobContext, envs) -> DataFrame:
-    """Catalogue items of every export, from the main and any extra sources."""
+def catalogue_for(ctx: JobContext, envs=None) -> DataFrame:
+    """Catalogue items of every export, from the main and any extra sources; of all envs if none are given."""
     raw = union_sources(ctx.spark, [f"{ctx.inputs.root.rstrip('/')}/item_lines.parquet"]
                         + list(ctx.extra_item_sources))
-    return _only_envs(parsers.catalogue_items(raw), envs)
+    items = parsers.catalogue_items(raw)
+    return _only_envs(items, envs) if envs else items.where("env is not null")
 
 
 def keyword_job(ctx: JobContext, envs=None) -> DataFrame:
     """Cut catalogue names into keywords and store keyword text per env.
 
-    Envs without catalogue rows store and return nothing.
+    Envs without catalogue rows store and return nothing; without ``envs``,
+    every env of the catalogue takes part.
     """
-    envs = ctx.envs(envs)
     latest = catalogue.latest_catalogue_items(catalogue_for(ctx, envs)).persist()
     present = []
     if has_rows(latest):
@@ -271,7 +273,7 @@ def keyword_job(ctx: JobContext, envs=None) -> DataFrame:
         ctx.store.commit("keywords", ctx.run_date, _env_runs(present),
                          lambda p: formats.write_keywords(words, p))
     latest.unpersist()
-    return stored_keywords(ctx, envs)
+    return stored_keywords(ctx, envs or present)
 
 
 def stored_keywords(ctx: JobContext, envs) -> DataFrame:

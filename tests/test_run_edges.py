@@ -29,6 +29,21 @@ def test_every_env_of_the_tables_takes_part(spark, data_dir, work_dir):
     assert q.slot_routing(spark, work_dir).where("env = 'sixth'").count() == 1
 
 
+def test_an_env_with_only_a_catalogue_takes_part(spark, data_dir, work_dir):
+    root = f"{work_dir}/tables"
+    for name in ("header_lines", "detail_lines", "sku_lines", "item_lines", "served_groups", "lexicon"):
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        if name == "item_lines":
+            more = rows.where("env = 'v1'").withColumn("env", F.lit("new"))
+            # Made up: a catalogue line without fields, which the parser rejects.
+            rows = rows.unionByName(more).unionByName(more.limit(1).withColumn("line", F.lit("broken")))
+        rows.write.parquet(f"{root}/{name}.parquet")
+    assert not q.keyword_job(spark, root).where("env = 'new'").isEmpty()
+    ctx = jobs.JobContext.open(spark, root, f"{work_dir}/store")
+    jobs.order_item_job(ctx)
+    assert ctx.store.is_complete("malformed", ctx.run_date, (("env", "new"),))
+
+
 def test_a_final_line_break_is_not_part_of_a_time(spark):
     day = dt.date(2026, 12, 2)
     # Made up: the same header with and without the line break of another system.
