@@ -24,8 +24,13 @@ def no_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(if_small(groups.where("doc_id <> component_id").select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    keyed = dedup.with_row_keys(docs)
+    groups = near_duplicates.near_duplicates(keyed.select("_key", "text"), "_key").select("_key", "component_id")
+    groups = stored(groups.join(keyed.select("_key", "doc_id"), "_key"), "near-groups")
+    first = (groups.groupBy("component_id").agg(F.min(dedup.first_row("doc_id", "_key")).alias("first"), F.count(F.lit(1)).alias("rows"))
+             .where("rows > 1").select("component_id", F.col("first.row").alias("keep")))
+    dropped = groups.join(if_small(first), "component_id").where("_key <> keep").select("_key")
+    return keyed.join(if_small(dropped), "_key", "left_anti").select(*docs.columns)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartwheel.llm import (chats, decontamination, dedup, languages, licences, main_text, near_duplicates, repeats,
                            sentencepieces, token_files)
 
@@ -82,6 +83,16 @@ def test_exact_copies(spark):
         (0, 3, True), (0, 3, False), (0, 3, False), (3, 2, True), (3, 2, False), (5, 1, True)]
 
 
+def test_copies_are_dropped_by_row(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(3, "A"), (5, "A"), (5, "B"), (7, "C"), (7, "C"), (None, "D"), (None, "D"), (None, "B")]
+    left = dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(left, key=lambda r: r.text) == [(3, "A"), (5, "B"), (7, "C"), (None, "D")]
+    near = [(9, long), (4, long + " x"), (4, "other"), (None, long + " y"), (None, "more")]
+    left = corpus_pipeline.no_near_copies(spark, spark.createDataFrame(near, "doc_id long, text string"), "").collect()
+    assert sorted(left, key=lambda r: r.text) == [(None, "more"), (4, "other"), (4, long + " x")]
+
+
 def test_near_duplicates(spark, rng):
     vocabulary, texts = [f"w{i}" for i in range(300)], [None, "", "a b", "A  b"]
     for _ in range(25):
