@@ -11,10 +11,16 @@ from cartwheel.llm.storage import if_small, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, whose language nothing can tell."""
+    """Drop documents without letters, and those whose language is less certain than that of every labelled one.
+
+    Without labels to learn from, all documents with letters stay.
+    """
     network = languages.train(docs.where(~languages.held_out()))
-    found = languages.detect_language(docs, network, "_language")
-    return found.where(F.col("_language.lang") != languages.UNKNOWN).select(*docs.columns)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = stored(languages.detect_language(docs, network, "_language").where(F.col("text").rlike(r"\p{L}")), "document-languages")
+    least = found.where("lang is not null").agg(F.min("_language.score")).first()[0]
+    return found.where(F.col("_language.score") >= least).select(*docs.columns)
 
 
 def no_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

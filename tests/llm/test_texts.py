@@ -172,6 +172,16 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {(r.found.lang, r.found.score) for r in odd} == {("und", 0.0)}
 
 
+def test_texts_of_no_certain_language_are_dropped(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang", "text")
+    # Made up: letters of no language, without a label.
+    noise = spark.createDataFrame([(-1, None, "A" * 400), (-2, None, "7f3a9c" * 80), (-3, None, "12 34")], documents.schema)
+    left = corpus_pipeline.known_language(spark, documents.unionByName(noise), "")
+    assert left.where("doc_id < 0").isEmpty() and left.count() == documents.count()
+    unlabelled = documents.limit(20).withColumn("lang", F.lit(None).cast("string")).unionByName(noise)
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 22
+
+
 def test_licence_notices(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     model = licences.train(documents)
