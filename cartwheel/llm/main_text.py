@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,9 @@ ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comm
                         r"nav\w*|newsletter|notice|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|"
                         r"subscribe|widget)(?:$|[\s_-])", re.I)
 
+# Elements that hold the page or its article, whatever their names say.
+WHOLE = frozenset(("html", "body", "main"))
+
 Item = tuple[str, str]  # what a weight belongs to, and text for words
 
 
@@ -42,16 +46,43 @@ def items(page: str) -> Iterator[Item]:
 
     A tag is named with its class, a text after the block that holds it and the
     block around that; texts in a part that is no article are ``aside`` texts.
+    A part that holds most of the page's text is a wrapper and no aside, unless
+    its element is one by itself (a menu, say) and holds no article.
     """
-    open_: list[tuple[str, str, bool]] = []  # element, name with class, whether it is in an aside part
+    parts = [Part(0, True)]  # the page, then each element that may be an aside
+    found = list(tagged(page, parts))
+    for part in reversed(parts[1:]):
+        parts[part.around].size += part.size
+        parts[part.around].article |= part.article
+    for part in parts[1:]:
+        part.aside = parts[part.around].aside or 2 * part.size <= parts[0].size or not (part.wraps or part.article)
+    for kind, text, part in found:
+        yield "aside" if parts[part].aside and kind[0] != "<" and kind != "space" else kind, text
+
+
+@dataclass
+class Part:
+    """An element that may be an aside: the part around it, whether it can be a wrapper without an article, and what it holds."""
+    around: int
+    wraps: bool
+    size: int = 0
+    article: bool = False
+    aside: bool = False
+
+
+def tagged(page: str, parts: list[Part]) -> Iterator[tuple[str, str, int]]:
+    """Tags and pieces of text with the number of their part; new parts are added to ``parts``."""
+    open_: list[tuple[str, str, int]] = []  # element, name with class, part
     at = 0
 
-    def words(text: str) -> Iterator[Item]:
+    def words(text: str) -> Iterator[tuple[str, str, int]]:
         if text and not text.isspace():
             blocks = [label for tag, label, _ in open_[-6:] if tag not in INLINE]
-            yield "aside" if open_ and open_[-1][2] else " ".join(["in", *blocks[-2:]]), html.unescape(text) if "&" in text else text
+            part = open_[-1][2] if open_ else 0
+            parts[part].size += len(text)
+            yield " ".join(["in", *blocks[-2:]]), html.unescape(text) if "&" in text else text, part
         elif text:
-            yield "space", text
+            yield "space", text, 0
 
     for found in MARKUP.finditer(page):
         yield from words(page[at:found.start()])
@@ -64,14 +95,20 @@ def items(page: str) -> Iterator[Item]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             if depth is not None:
                 del open_[depth:]
-            yield f"</{tag}>", ""
+            yield f"</{tag}>", "", 0
             continue
         if tag not in INLINE and (depth := next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == "p"), None)) is not None:
             del open_[depth:]  # a block ends an open paragraph, and what was left open in it
-        yield f"<{tag}>", ""
+        yield f"<{tag}>", "", 0
         if tag not in VOID:
-            inside = bool(open_) and open_[-1][2]
-            open_.append((tag, f"{tag}.{names}" if names else tag, inside or tag in ASIDE or bool(names and ASIDE_NAME.search(names))))
+            part = open_[-1][2] if open_ and tag not in WHOLE else 0
+            if tag in ("article", "main"):
+                parts[open_[-1][2] if open_ else 0].article = True
+            # An article's name counts only within another part, as that of a comment does.
+            if tag in ASIDE or names and tag not in WHOLE and (tag != "article" or part) and ASIDE_NAME.search(names):
+                parts.append(Part(part, tag not in ASIDE or tag == "form"))
+                part = len(parts) - 1
+            open_.append((tag, f"{tag}.{names}" if names else tag, part))
     yield from words(page[at:])
 
 

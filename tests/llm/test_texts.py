@@ -163,6 +163,18 @@ def test_articles_without_menus_and_footers():
     assert main_text.extract("", weights) == main_text.extract("<nav>x</nav>", weights) == ""
 
 
+def test_wrappers_named_like_asides_keep_their_article():
+    story = "<p>" + "one two three four five " * 20 + "</p>"
+    article, menu = f"<article class='post tag-social'>{story}</article>", "<nav>Home</nav><div class='sidebar'>Buy now</div>"
+    weights = main_text.learn([f"<body>{menu}{article}</body>"] * 5)
+    for page in (f"<body class='single no-sidebar'>{menu}{article}</body>", f"<body><form id=all>{menu}{article}</form></body>",
+                 f"<body><div class='has-sidebar'>{menu}<div>{story}</div></div></body>", f"<head><title>T</title><body>{menu}{article}",
+                 f"<form><main class='with-menu'>{menu}{article}</main></form>"):
+        assert main_text.extract(page, weights) == " ".join(["one two three four five"] * 20), page
+    comments = "".join(f"<article class='comment'>{story}</article>" for _ in range(3))
+    assert main_text.extract(f"<body>{article}<section class='comments'>{comments}</section>", weights).count("one") == 20
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     network = languages.train(documents.where(~languages.held_out()))
