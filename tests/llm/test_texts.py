@@ -194,6 +194,13 @@ def test_texts_of_no_certain_language_are_dropped(spark, data_dir):
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 22
 
 
+def test_the_licence_background_is_whole_paragraphs(spark):
+    prose = "She asked for permission to fish without a license. " * 20
+    notices = spark.createDataFrame(licences.known_notices(), "family string, text string")
+    found = licences.background_sample(frame(spark, [prose + "\nReleased under the MIT License."]), notices, "doc_id", "text", 10)
+    assert [r.text for r in found.collect()] == [prose]
+
+
 def test_licence_notices(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     model = licences.train(documents)
