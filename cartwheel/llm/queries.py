@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chats, decontamination, dedup, languages, licences, main_text, near_duplicates, repeats, sentencepieces, token_files
+from cartwheel.llm import chats, decontamination, dedup, languages, licences, main_text, near_duplicates, periodic_runs, repeats, sentencepieces, token_files
 from cartwheel.session import fresh_dir
 
 
@@ -103,3 +103,15 @@ def document_pieces(spark: SparkSession, tables: str, tokenizers: str | None = N
     model = tokenizer_file("piece_bpe_32k.model", tokenizers)
     found = sentencepieces.encode_pieces(table(spark, tables, "documents").select("doc_id", "text"), model, verify=True)
     return found.select("doc_id", "pieces.n_tokens", F.xxhash64("pieces.ids").alias("ids_hash"), "pieces.round_trip", "pieces.parity")
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document how many runs it has, its strongest one, and hashes of all runs and of the text without repetitions."""
+    found = periodic_runs.periodic_runs(documents.select("doc_id", "text"), "found")
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    best = periodic_runs.strongest(F.col("found.runs"))
+    return (found.select("doc_id", "found", best.alias("best"))
+            .select("doc_id", F.size("found.runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform("found.runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                    F.sha2("found.collapsed", 256).alias("collapsed_sha256")))
