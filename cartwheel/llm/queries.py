@@ -6,12 +6,14 @@ a DataFrame, so that callers can add their own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chats, decontamination, dedup, languages, licences, main_text, near_duplicates, periodic_runs, repeats, sentencepieces, token_files
+from cartwheel.llm import chats, decontamination, dedup, languages, licences, main_text, near_duplicates, periodic_runs, repeats, sentencepieces, token_files, vector_codes
+from cartwheel.llm.storage import if_small, stored
 from cartwheel.session import fresh_dir
 
 
@@ -115,3 +117,14 @@ def run_digests(documents: DataFrame) -> DataFrame:
                     F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
                     F.sha2(F.array_join(F.transform("found.runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
                     F.sha2("found.collapsed", 256).alias("collapsed_sha256")))
+
+
+def vector_code_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """The code of every usable vector, its error and that of all vectors with its label, and a hash of the codebooks."""
+    vectors = table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.train_codebooks(vectors)
+    numbers = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    coded = stored(vector_codes.encode_vectors(vectors, books, "found").where("found is not null").select("vec_id", "label", "found.*"), "vector-codes")
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    return (coded.join(if_small(labels), F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")))
