@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chats, decontamination, dedup, languages, licences, main_text, near_duplicates, periodic_runs, repeats, sentencepieces, token_files, vector_codes
+from cartwheel.llm import chats, decontamination, dedup, languages, licences, main_text, min_hashes, near_duplicates, periodic_runs, repeats, sentencepieces, token_files, vector_codes
 from cartwheel.llm.storage import if_small, stored
 from cartwheel.session import fresh_dir
 
@@ -124,7 +124,12 @@ def vector_code_errors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
     books = vector_codes.train_codebooks(vectors)
     numbers = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
-    coded = stored(vector_codes.encode_vectors(vectors, books, "found").where("found is not null").select("vec_id", "label", "found.*"), "vector-codes")
+    coded = stored(vector_codes.encode_vectors(vectors, books, "found").select("vec_id", "label", "found.*"), "vector-codes").where("code is not null")
     labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
     return (coded.join(if_small(labels), F.col("label").eqNullSafe(F.col("of")))
             .select("vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one of them that stays."""
+    return min_hashes.near_copies(table(spark, tables, "documents").select("doc_id", "text"))
