@@ -145,7 +145,7 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(buckets.join(sizes, "bucket"), "buckets")
 
-    compared = signed.join(shared.select("name").distinct(), "name").groupBy("name").agg(F.min("key").alias("key"))
+    compared = signed.groupBy("name").agg(F.min("key").alias("key")).join(shared.select("name").distinct(), "name", "left_semi")
     sets = stored(rows.select("key", "text").join(if_small(compared), "key").dropDuplicates(["name"]).select("name", shingle("text").alias("shingles")), "sets")
     groups = linked_sets(shared, sets, percent).where("name <> label")
 
