@@ -10,6 +10,8 @@ import datetime as dt
 
 # The instant a run is computed "as of"; windows are cut back from its date.
 DEFAULT_AS_OF = dt.datetime(2026, 12, 2, 6, 0, 0)
+# The instant of the run before it, whose stored counts an incremental run starts from.
+PREVIOUS_AS_OF = dt.datetime(2026, 11, 28, 6, 0, 0)
 
 # Trailing windows (days) that are mined and served.
 WINDOWS = (7, 30, 90, 180)

@@ -22,6 +22,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from cartwheel import config
 from cartwheel.operators.baskets import basket_counts
+from cartwheel.operators.containment import held_sets
 from cartwheel.operators.joins import bounded_broadcast
 from cartwheel.session import materialize
 
@@ -135,6 +136,34 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(implied, ["env", "window_days", "items", "freq"], "left_anti")
 
 
+def minimal_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Itemsets of which no non-empty part has the same count in their run.
+
+    Counts only grow as items leave, so it is enough to look at the sets that lack one item.
+    """
+    smaller = itemsets.select("env", "window_days", F.col("items").alias("part"), "freq")
+    implied = (itemsets.where(F.size("items") >= 2).withColumn("item_id", F.explode("items"))
+               .withColumn("part", F.array_remove("items", F.col("item_id")))
+               .join(smaller, ["env", "window_days", "part", "freq"]).select("env", "window_days", "items").distinct())
+    return itemsets.join(implied, ["env", "window_days", "items"], "left_anti")
+
+
+def multi_item_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
+    """(env, window_days, antecedent, consequent, freq, confidence): rules that suggest all there is to suggest.
+
+    Conditions are minimal sets and lead to every closed set around them.  Any other rule
+    follows from one of these with a shorter condition and a fuller suggestion: its
+    confidence is the greatest of those whose condition it holds and whose items include its own.
+    """
+    run = ("env", "window_days")
+    closed = closed_itemsets(itemsets).where(F.size("items") >= 2)
+    conditions = minimal_itemsets(itemsets).select(*run, F.col("items").alias("members"), F.col("freq").alias("held"))
+    confidence = F.col("freq").cast("double") / F.col("held")
+    return (held_sets(closed, conditions, run).where(F.size("items") > F.size("members")).where(confidence >= float(min_confidence))
+            .select(*run, F.col("members").alias("antecedent"), F.array_except("items", "members").alias("consequent"), "freq",
+                    confidence.alias("confidence")))
+
+
 def copurchase_rules(itemsets: DataFrame, min_confidence: float = config.MIN_CONFIDENCE,
                       max_broadcast_rows: int | None = None) -> DataFrame:
     """Rules X => {y} with freq(X and y) / freq(X) >= min_confidence (inclusive).

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cartwheel import config
 from cartwheel.functions.columns import refresh_cycle, within_window
 from cartwheel.operators import (attribution, baskets as basket_ops, catalogue, keywords as kw,
-                                 mining, publish, ranking, recommend, resolve, support)
-from cartwheel.plans import jobs
+                                 mining, names, publish, ranking, recommend, resolve, support, trends)
+from cartwheel.plans import incremental, jobs
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.store import RunStore
 from cartwheel.session import fresh_dir, materialize
@@ -175,6 +175,39 @@ def related_items(spark: SparkSession, root: str, as_of=AS_OF, window: int = 180
     return recommend.related_items(_baskets(inp, [window]), catalogue.latest_catalogue_items(inp.items()), top)
 
 
+def rising_combinations(spark: SparkSession, root: str, as_of=AS_OF, recent_days: int = 7, history_days: int = 180,
+                        min_count: int = 2) -> DataFrame:
+    """Item combinations with a larger share of the recent baskets than of the earlier ones."""
+    return trends.rising_combinations(_order_items(_inputs(spark, root, as_of)), as_of, recent_days, history_days, min_count)
+
+
+def recommendation_backtest(spark: SparkSession, root: str, as_of=AS_OF, test_days: int = 7, history_days: int = 180,
+                            min_count: int = 2, min_confidence: float = config.MIN_CONFIDENCE, top: int = 5) -> DataFrame:
+    """How often rules learned from older orders suggest an item left out of a recent basket, per env."""
+    return trends.recommendation_backtest(_order_items(_inputs(spark, root, as_of)), as_of, test_days, history_days,
+                                          min_count, min_confidence, top)
+
+
+def multi_item_rules(spark: SparkSession, root: str, as_of=AS_OF, window: int = 180, min_count: int = 2,
+                     min_confidence: float = config.MIN_CONFIDENCE) -> DataFrame:
+    """Rules that suggest several items at once, without those that others imply."""
+    sets = _itemsets(_inputs(spark, root, as_of), [window], min_count)
+    return mining.multi_item_rules(sets, min_confidence).drop("window_days")
+
+
+def orders_by_owner(spark: SparkSession, root: str, as_of=AS_OF, run_date=None, scope_tenant: bool = False) -> DataFrame:
+    """Each item's orders for the merchant that owned it, and under the name it had, when they were placed."""
+    inp = _inputs(spark, root, as_of, run_date)
+    return catalogue.orders_by_owner(_order_items(inp, scope_tenant), inp.items())
+
+
+def name_corrections(spark: SparkSession, root: str, as_of=AS_OF, run_date=None, min_similarity: float = 0.6, top: int = 3) -> DataFrame:
+    """The likely catalogue names of order lines whose listed name matches no item."""
+    inp = _inputs(spark, root, as_of, run_date)
+    lines = resolve.unresolved_lines(_joined(inp), inp.skus(), inp.items()).where("reason = 'unknown_name'")
+    return names.name_corrections(lines, inp.items(), min_similarity, top)
+
+
 def run_counts(spark: SparkSession, root: str, as_of=AS_OF, windows=config.WINDOWS,
                min_count: int = 2) -> DataFrame:
     """Cutoff, basket count and itemset count per (env, window)."""
@@ -570,6 +603,14 @@ def itemset_mining_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
     return jobs.itemset_mining_job(ctx, envs, windows)
 
 
+def incremental_mining_job(spark: SparkSession, root: str, as_of=AS_OF, previous=config.PREVIOUS_AS_OF, windows=config.WINDOWS,
+                           min_count: int = 2, store_root: str | None = None) -> DataFrame:
+    """Itemsets whose counts changed since the previous run, from that run's stored counts."""
+    ctx = _job_ctx(spark, root, "incremental-mining", as_of, store_root)
+    before = jobs.JobContext(Inputs(spark, root, previous), ctx.store)
+    return incremental.incremental_mining_job(ctx, before, windows, min_count)
+
+
 def rule_mining_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, level: int = 0,
                     min_count_floor: int = 2,
                     store_root: str | None = None) -> DataFrame:

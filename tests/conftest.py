@@ -1,4 +1,5 @@
 import os
+import random
 import sys
 import tempfile
 
@@ -26,3 +27,8 @@ def data_dir():
 @pytest.fixture
 def work_dir():
     return tempfile.mkdtemp(prefix="cartwheel-run-")
+
+
+@pytest.fixture
+def rng():
+    return random.Random(5)
