@@ -9,7 +9,7 @@ own, and :func:`env_refresh` simply asks for every stage in order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,17 @@ class JobContext:
     extra_item_sources: list[str] = field(default_factory=list)
     _serving: ServingTables | None = field(default=None, repr=False)
 
+    def __post_init__(self):
+        # Each stage depends on its own parameters and on those of the stages before it.
+        orders = ["scope_tenant"]
+        mined = orders + ["level", "min_count_floor", "use_policy"]
+        sized = mined + ["target", "trigger"]
+        needs = (dict.fromkeys(["order_items", "baskets"], orders) | dict.fromkeys(["itemsets", "rules", "tenant_rules"], mined)
+                 | dict.fromkeys(["thresholds", "pruned", "item_groups", "item_groups_sharded"], sized))
+        usual = {f.name: f.default for f in fields(self)}
+        named = {stage: ",".join(f"{x}={getattr(self, x)}" for x in names if getattr(self, x) != usual[x]) for stage, names in needs.items()}
+        self.store = RunStore(self.store.spark, self.store.root, named)
+
     @classmethod
     def open(cls, spark: SparkSession, tables_root: str, store_root: str,
              as_of=config.DEFAULT_AS_OF, run_date=None, **params) -> "JobContext":
@@ -377,8 +388,8 @@ def tenant_rule_job(ctx: JobContext, envs=None) -> DataFrame:
 # ---------------------------------------------------------------- publication
 
 def publish_job(ctx: JobContext, envs=None) -> DataFrame:
-    """Move each ready env's pointer to its fresh slot; write the pointer last."""
-    envs = ctx.envs(envs)
+    """Move each ready env's pointer to its fresh slot; write the pointer last.  By default all envs with served groups."""
+    envs = list(envs) if envs else sorted(row.env for row in ctx.serving.groups().select("env").distinct().collect())
     gate = publish.freshness_gate(ctx.serving.groups(), routing_for(ctx, envs))
     ready = gate.where("ready").select("env", "table_name").collect()  # one row per env
     ctx.serving.move_pointers({f"item_group_{row.env}": row.table_name for row in ready})

@@ -467,7 +467,7 @@ def _served(spark, root, name) -> DataFrame:
 
 def freshness_gate(spark: SparkSession, root: str, as_of=AS_OF, envs=None) -> DataFrame:
     """Per env: fresh row counts per window in the current slot, and readiness."""
-    routing = slot_routing(spark, root, as_of, envs)
+    routing = slot_routing(spark, root, as_of, envs or _inputs(spark, root).envs(("served_groups",)))
     return publish.freshness_gate(_served(spark, root, "served_groups"), routing)
 
 
@@ -516,22 +516,22 @@ def _job_ctx(spark, root, label, as_of=AS_OF, store_root=None, **params) -> jobs
     return jobs.JobContext.open(spark, root, store_root or fresh_dir(spark, label), as_of, **params)
 
 
-def item_group_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, windows=config.WINDOWS,
+def item_group_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, windows=config.WINDOWS, min_count: int = 2,
                    target: int = config.SIZE_TARGET, trigger: int | None = None,
                    store_root: str | None = None) -> DataFrame:
     """Owned, keyword-labelled item groups, stored and loaded into the slot tables."""
-    ctx = _job_ctx(spark, root, "item-group-job", as_of, store_root, target=target, trigger=trigger,
-                   use_policy=False)
+    ctx = _job_ctx(spark, root, "item-group-job", as_of, store_root, min_count_floor=min_count,
+                   target=target, trigger=trigger, use_policy=False)
     return jobs.item_group_job(ctx, envs, windows)
 
 
 def item_group_sharded_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
-                           windows=config.WINDOWS, target: int = config.SIZE_TARGET,
+                           windows=config.WINDOWS, min_count: int = 2, target: int = config.SIZE_TARGET,
                            trigger: int | None = None,
                            store_root: str | None = None) -> DataFrame:
     """Item groups claimed shard by shard over tenants (opt-in attribution)."""
-    ctx = _job_ctx(spark, root, "item-group-sharded", as_of, store_root, target=target, trigger=trigger,
-                   use_policy=False)
+    ctx = _job_ctx(spark, root, "item-group-sharded", as_of, store_root, min_count_floor=min_count,
+                   target=target, trigger=trigger, use_policy=False)
     return jobs.item_group_job(ctx, envs, windows, sharded=True)
 
 
@@ -635,9 +635,9 @@ def prune_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None, windows=co
     return jobs.prune_job(ctx, envs, windows)
 
 
-def keyword_job(spark: SparkSession, root: str, envs=None, run_date=None) -> DataFrame:
+def keyword_job(spark: SparkSession, root: str, envs=None, run_date=None, store_root: str | None = None) -> DataFrame:
     """Nightly keyword run: keyword text stored per env and run date."""
-    ctx = jobs.JobContext.open(spark, root, fresh_dir(spark, "keyword-job"), AS_OF, run_date)
+    ctx = _job_ctx(spark, root, "keyword-job", AS_OF, store_root, run_date=run_date)
     return jobs.keyword_job(ctx, envs)
 
 

@@ -7,6 +7,8 @@ Layout under ``root`` (a folder on the cluster's shared file system)::
 
 A stage writes all the runs it computes into one new attempt folder with a
 single Spark write, then writes one small marker per run naming that attempt.
+Stages whose output depends on parameters have a folder for each choice of them
+(``<stage>/<parameters>/run_date=...``), so a run never takes what was made with others.
 A run is complete exactly when its marker exists, so a job that stops half
 way leaves an attempt nobody reads, and its rerun writes a fresh attempt and
 then points the marker at it; data files are never overwritten or deleted.  Markers are written through the Hadoop
@@ -33,9 +35,10 @@ def _keys_path(keys: Keys) -> str:
 class RunStore:
     """Stage outputs with per-run completion markers."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parameters: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parameters = parameters or {}  # of each stage that has any, as text
         self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
 
@@ -76,7 +79,7 @@ class RunStore:
     # ------------------------------------------------------------ runs
     def stage_dir(self, stage: str, run_date=None) -> str:
         """Folder of one stage and run date (``None``: a stage kept across dates)."""
-        base = f"{self.root}/{stage}"
+        base = "/".join(filter(None, [self.root, stage, self.parameters.get(stage)]))
         return base if run_date is None else f"{base}/run_date={run_date}"
 
     def committed_runs(self, stage: str, run_date, key_names: list[str]) -> list[dict[str, str]]:

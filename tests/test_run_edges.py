@@ -106,3 +106,15 @@ def test_a_stream_starts_empty_and_keeps_its_instant(spark, data_dir, work_dir):
     assert q.stream_baskets(spark, root, lines_source=incoming, work_dir=f"{work_dir}/baskets").isEmpty()
     with pytest.raises(ValueError):
         q.stream_baskets(spark, root, as_of="2027-01-01 00:00:00", lines_source=incoming, work_dir=f"{work_dir}/baskets")
+
+
+@pytest.mark.parametrize("mined_first", [True, False])
+def test_runs_with_other_parameters_keep_apart(spark, data_dir, work_dir, mined_first):
+    root, only = f"{data_dir}/sf0.001", {"envs": ["demo"], "windows": [180], "store_root": work_dir}
+    mining = lambda: q.itemset_mining_job(spark, root, **only).count()
+    groups = lambda: q.item_group_job(spark, root, **only).count()
+    steps = [mining, groups] if mined_first else [groups, mining]
+    found = dict(zip(steps, [step() for step in steps]))
+    # The policy asks for more baskets in this env, so it finds fewer itemsets than the item groups are made of.
+    alone = q.item_group_job(spark, root, envs=["demo"], windows=[180]).count()
+    assert found[groups] == alone and found[mining] == q.itemset_mining_job(spark, root, envs=["demo"], windows=[180]).count()
