@@ -22,6 +22,7 @@ from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.store import RunStore
 from cartwheel.session import fresh_dir, materialize
 from cartwheel.sources import formats, parsers
+from cartwheel.sources.exports import ExportInputs
 from cartwheel.sources.tables import latest_snapshot_rows as _latest_snapshot_rows
 from cartwheel.sources.tables import scan_optional, union_sources
 from cartwheel.streaming import orders as streams
@@ -588,6 +589,13 @@ def order_item_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
                                envs)
 
 
+def raw_export_job(spark: SparkSession, exports: str, as_of=AS_OF, envs=None, scope_tenant: bool = False,
+                   run_date=None, store_root: str | None = None) -> DataFrame:
+    """The nightly join run straight on the raw text export folders below ``exports``."""
+    store = RunStore(spark, store_root or fresh_dir(spark, "raw-export-job"))
+    return jobs.order_item_job(jobs.JobContext(ExportInputs(spark, exports, as_of, run_date), store, scope_tenant=scope_tenant), envs)
+
+
 def basket_job(spark: SparkSession, root: str, as_of=AS_OF, envs=None,
                windows=config.WINDOWS,
                run_date=None, store_root: str | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def read_order_items(spark: SparkSession, path: str) -> DataFrame:
     """Order items read back with a declared schema."""
     return (spark.read.schema(ORDER_ITEM_TEXT_SCHEMA).option("timestampNTZFormat", WALLCLOCK_IN)
             .option("mode", "FAILFAST").csv(path)
-            .select("env", "order_id", "item_id", "created_at"))
+            .select(F.coalesce("env", F.lit("")).alias("env"), "order_id", "item_id", "created_at"))  # an empty name has no folder of its own
 
 
 # ---------------------------------------------------------------- baskets
