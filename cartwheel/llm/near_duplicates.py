@@ -11,10 +11,10 @@ An exact similarity join in three steps.
    follows from what they are expected to cost.
 3. Candidates are verified on the full sets, and links become components.
 
-Near copies of one text form large groups that agree on most segments.  Rounds
-over a part of the index first link each set to one partner, then each two groups
-through the sets that agree most.  The whole index is compared only for sets that
-are not connected yet, so that groups are not expanded into all their pairs.
+Near copies of one text form large groups that agree on most segments.  In each
+segment the set that agrees with most others anywhere is first compared with the
+rest, over a part of the index and then all of it.  Only sets that share a segment
+and are not connected by then are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
@@ -37,11 +37,13 @@ SHINGLE_WORDS = 5
 
 # Text whose shingles, and sets whose segments, one task compares (bytes).
 PART_BYTES = 16 << 20
-SEGMENT_PART_BYTES = 2 << 20
 
-# The rounds before the whole index is compared take one of so many shares of it each.
+# Near copies are linked over one of so many shares of the index before all of it is compared.
 SHARES = 8
 
+# What a set met by chance costs, in names looked up.
+CHANCE = 4
+
 # Sizes grow by this from band to band: the size ratio of two linked sets at most.
 BANDS = [1]
 while BANDS[-1] < 2**31:
@@ -123,210 +125,71 @@ def shared_shingles(documents: DataFrame) -> DataFrame:
             .groupBy("source").applyInPandas(total, "id bigint, key bigint, n bigint, name bigint, shared bigint"))
 
 
-def allocate(band: int, sets: int) -> tuple[int, int]:
+def allocate(band: int) -> tuple[int, int]:
     """Segments compared as a whole, and segments compared less one shingle, for pairs whose smaller set is in a band.
 
     Sets of sizes a and b are linked if they differ in at most (a + b) / 7
-    shingles, a third of the smaller size.  With x + 2y greater than that, one of
-    x whole segments is equal or one of y others differs by one shingle at most.
-    Among such splits the one with the least expected work wins: names to look
-    up, and pairs that agree only because a segment is empty in both.
+    shingles, a third of the smaller size.  A whole segment that disagrees is one
+    difference, one of the others is two.  So many are taken that those with
+    shingles in them outweigh the differences in nearly all sets.  Among such
+    splits the one with the least expected work wins: names to look up, and sets
+    met only because a segment holds a single shingle.
     """
     size = BANDS[band + 1] - 1
     most = size // 3
     best = (math.inf, 0, 0)
     for share in (0, 0.25, 0.5, 0.75, 1):
-        y = math.ceil(share * (most + 1) / 2)
-        x = max(most + 1 - 2 * y, 0)
-        each = 0.87 * size / (x + y)
-        empty = math.exp(-2 * each)
-        work = x + y * (1 + each) + sets * (x * empty + y * empty * (1 + 2 * each))
+        total = (most + 1) / (1 + share)
+        while True:
+            x, y = math.ceil(total * (1 - share)), math.ceil(total * share)
+            each = 0.87 * size / (x + y)
+            none, one = math.exp(-each), each * math.exp(-each)
+            if x * (1 - none) + y * (2 - 2 * none - one) > most + math.sqrt(most) or x + y > 4 * size:
+                break
+            total *= 1.05
+        work = x + y * (1 + each) + CHANCE * (x * one + y * (one + each * one))
         best = min(best, (work, x, y))
     return best[1:]
 
 
 def segment_names(tokens: np.ndarray, band: int, whole: int, loose: int) -> np.ndarray:
-    """Names of a set's segments; the lowest bit tells a complete segment from one less a shingle."""
+    """Names of a set's segments; the lowest bit tells a complete segment from one less a shingle.
+
+    Two sets that agree on empty segments alone differ in all others of each.  So
+    empty ones get a name only if the others are too few to rule out a link.
+    """
     segment = ((tokens >> np.uint64(20)) % np.uint64(whole + loose)).astype(np.int64)
     value = mix(tokens ^ np.uint64(0x5851F42D4C957F2D))
     order = np.argsort(segment, kind="stable")
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value[order])])
-    edges = np.searchsorted(segment[order], np.arange(whole + loose + 1))
-    total = sums[edges[1:]] - sums[edges[:-1]]
-    base = mix(np.arange(whole + loose, dtype=np.uint64) + np.uint64(band << 32))
-    less = np.flatnonzero(segment >= whole)
-    return np.concatenate([mix(total + base) | np.uint64(1), mix((total + base)[segment[less]] - value[less]) & ~np.uint64(1)])
-
-
-def cells(band):
-    """Bytes of a sketch for a size band."""
-    return np.array(BANDS)[band + 1] // 2 + 8
-
-
-def sketch(tokens: np.ndarray, band: int) -> bytes:
-    """Whether each cell of a fine partition holds an odd number of shingles, one bit a cell.
-
-    Two sets differ in at least as many shingles as their sketches in bits.
-    """
-    size = 8 * int(cells(band))
-    return np.packbits(np.bincount(((tokens >> np.uint64(8)) % np.uint64(size)).astype(np.int64), minlength=size) & 1).tobytes()
-
-
-MEMBER = np.dtype([("id", "<i8"), ("label", "<i8"), ("fame", "<i8"), ("n", "<i4"), ("band", "<i4")])
-
-
-SEGMENTS = "part int, names binary, owner binary, members binary, sketches binary"
-
-
-def segments(sets: DataFrame, share: int | None = None) -> DataFrame:
-    """Segment names of all sets (or one share of them), dealt out by name, with what is known of their owners."""
-    histogram = dict(sets.groupBy(band_of(F.col("n")).alias("band")).count().collect())  # a row per band of sizes
-    plan = {k: allocate(k, histogram.get(k, 0) + histogram.get(k + 1, 0)) for k in {*histogram, *(k - 1 for k in histogram if k)}}
-    parts = max(1, (sets.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // SEGMENT_PART_BYTES)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    segment, value = segment[order], value[order]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value)])
+    edges = np.searchsorted(segment, np.arange(whole + loose + 1))
+    size = np.diff(edges)
+    total = sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(whole + loose, dtype=np.uint64) + np.uint64(band << 32))
+    weight = np.minimum(size[:whole], 1).sum() + np.minimum(size[whole:], 2).sum()
+    least = 0 if weight <= (BANDS[band + 1] - 1) // 3 else 1
+    less = np.flatnonzero((segment >= whole) & (size[segment] > least))
+    return np.concatenate([mix(total[size >= least]) | np.uint64(1), mix(total[segment[less]] - value[less]) & ~np.uint64(1)])
+
+
+def segments(sets: DataFrame) -> DataFrame:
+    """The index: a row for each ``segment`` name of each set ``id``, and whether the segment is ``whole``."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan: dict[int, tuple[int, int]] = {}
         for batch in batches:
-            members, sketches, names, owner = [], [], [], []
-            for id_, label, fame, n, packed in zip(*(x.to_pylist() for x in batch.columns)):
+            names, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for id_, n, packed in zip(*(x.to_pylist() for x in batch.columns)):
                 tokens = np.frombuffer(packed, "<u8")
                 for band in range(np.searchsorted(BANDS, -(-3 * n // 4), side="right") - 1, np.searchsorted(BANDS, n, side="right")):
-                    found = segment_names(tokens, band, *plan[band])
-                    found = found if share is None else found[(found >> np.uint64(1)) % np.uint64(SHARES) == share]
-                    owner.append(np.full(len(found), len(members), np.uint32))
-                    members.append((id_, label, fame, n, band))
-                    sketches.append(sketch(tokens, band))
-                    names.append(found)
-            names, owner = np.concatenate(names), np.concatenate(owner)
-            part = (names >> np.uint64(32)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            edges, table = np.searchsorted(part[order], np.arange(parts + 1)), np.array(members, MEMBER)
-            for p in np.flatnonzero(np.diff(edges)).tolist():
-                here = order[edges[p]:edges[p + 1]]
-                own, short = np.unique(owner[here], return_inverse=True)
-                row = (names[here].tobytes(), short.astype("<u4").tobytes(), table[own].tobytes(), b"".join(sketches[k] for k in own))
-                yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), *(pa.array([x], pa.binary()) for x in row)],
-                                                 names=["part", "names", "owner", "members", "sketches"])
-
-    return sets.select("id", "label", "fame", "n", "tokens").mapInArrow(send, SEGMENTS)
-
-
-def read_segments(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names, the member that has each, and all members of a part."""
-    members, names = np.frombuffer(b"".join(rows["members"]), MEMBER), np.frombuffer(b"".join(rows["names"]), "<u8")
-    before = np.concatenate([[0], np.cumsum([len(x) // MEMBER.itemsize for x in rows["members"]])[:-1]]).astype(np.int64)
-    return names, np.frombuffer(b"".join(rows["owner"]), "<u4") + np.repeat(before, [len(x) // 4 for x in rows["owner"]]), members
-
-
-def fame(sampled: DataFrame) -> DataFrame:
-    """How many other sets agree with each one, counted per segment: texts that others were copied from lead."""
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        names, owner, members = read_segments(rows)
-        _, which, size = np.unique(names >> np.uint64(1), return_inverse=True, return_counts=True)
-        total = np.bincount(owner, size[which] - 1, len(members)).astype(np.int64)
-        return pd.DataFrame({"id": members["id"], "fame": total})
-
-    return sampled.groupBy("part").applyInPandas(count, "id bigint, fame bigint").groupBy("id").agg(F.sum("fame").alias("fame"))
-
-
-def candidates(named: DataFrame, keep: str = "all") -> DataFrame:
-    """Pairs of sets (``a``, ``b``) with different labels that may be linked.
-
-    To ``keep`` the "central" ones leaves each set one partner: of the most famous
-    set of each of its segments, the one it meets most often.  To keep the "nearest"
-    ones leaves two labels one pair: the one that meets most often in a part.
-    """
-    star = keep == "central"
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        names, owner, members = read_segments(rows)
-        sketches = np.frombuffer(b"".join(rows["sketches"]), np.uint8)
-        a, b, times = agreeing(names, owner, members, sketches, star)
-        x, y = np.sort([members["label"][a], members["label"][b]], axis=0)
-        found = pd.DataFrame({"a": members["id"][a], "b": members["id"][b], "times": times, "x": x, "y": y})
-        return found.sort_values("times", ascending=False).drop_duplicates(["x", "y"]) if keep == "nearest" else found
-
-    pairs = named.groupBy("part").applyInPandas(meet, "a bigint, b bigint, times bigint, x bigint, y bigint")
-    if keep == "nearest":
-        return pairs.groupBy("x", "y").agg(F.max_by(F.struct("a", "b"), "times").alias("pair")).select("pair.*")
-    if star:
-        return pairs.groupBy("a", "b").agg(F.sum("times").alias("times")).groupBy("b").agg(F.max_by("a", "times").alias("a")).select("a", "b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                    if band not in plan:
+                        plan[band] = allocate(band)
+                    names.append(segment_names(tokens, band, *plan[band]))
+                    owner.append(np.full(len(names[-1]), id_, np.int64))
+            found = np.concatenate(names)
+            yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(1)).view(np.int64)), pa.array(np.concatenate(owner)),
+                                              pa.array(found & np.uint64(1) == 1)], names=["segment", "id", "whole"])
 
-
-def band_of(n):
-    """Number of the size band as a column."""
-    return F.size(F.filter(F.array(*map(F.lit, BANDS)), lambda low: low <= n)) - 1
-
-
-def agreeing(names: np.ndarray, owner: np.ndarray, members: np.ndarray, sketches: np.ndarray,
-             star: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of members that have a segment name in common and may be linked, and in how many names they agree.
-
-    With ``star`` only pairs with the most famous member of each name, and with the most famous one of another label.
-    """
-    order = np.lexsort((members["id"][owner], -members["fame"][owner] if star else members["label"][owner], names >> np.uint64(1)))
-    names, owner = names[order], owner[order]
-    first = np.flatnonzero(np.append(True, names[1:] >> np.uint64(1) != names[:-1] >> np.uint64(1)))
-    size = np.diff(np.append(first, len(names)))
-    label = members["label"][owner]
-    several = (size > 1) & (np.minimum.reduceat(label, first) != np.maximum.reduceat(label, first))
-    first, size = first[several], size[several]
-    at = np.cumsum(cells(members["band"])) - cells(members["band"])
-    done: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
-    open_: list[np.ndarray] = []
-
-    def settle() -> None:
-        pairs, times = np.unique(np.concatenate(open_), return_counts=True)
-        open_.clear()
-        a, b = pairs // len(members), pairs % len(members)
-        near = close(a, b, members, sketches, at)
-        done.append(np.stack([pairs[near], times[near]]))
-
-    def keep(x: np.ndarray, y: np.ndarray) -> None:
-        whole = (names[x] | names[y]) & np.uint64(1) == 1
-        x, y = owner[x[whole]], owner[y[whole]]
-        small, large = np.minimum(members["n"][x], members["n"][y]), np.maximum(members["n"][x], members["n"][y])
-        fit = (members["label"][x] != members["label"][y]) & (3 * large.astype(np.int64) <= 4 * small.astype(np.int64))
-        open_.append(x[fit] * len(members) + y[fit])
-        if sum(map(len, open_)) > 1 << 20:
-            settle()
-
-    for n in np.unique(size).tolist():
-        start = first[size == n]
-        if star:
-            for rows in np.array_split(start, len(start) * n // (1 << 20) + 1):
-                place = rows[:, None] + np.arange(n)
-                other = rows + (label[place] != label[rows][:, None]).argmax(axis=1)  # leads those that the first is not linked to
-                for centre in (rows, other):
-                    keep(np.repeat(centre, n), place.ravel())
-        elif n <= 64:
-            for step in range(1, n):  # each place with the one ``step`` further on
-                low = (start[:, None] + np.arange(n - step)).ravel()
-                keep(low, low + step)
-        else:
-            for s in start.tolist():  # each run of one label with all that come after it
-                runs = s + np.flatnonzero(np.append(label[s + 1:s + n] != label[s:s + n - 1], True)) + 1
-                for low, high in zip([s, *runs[:-1].tolist()], runs.tolist()):
-                    for part in range(low, high, max(1, (1 << 20) // n)):
-                        own = np.arange(part, min(part + max(1, (1 << 20) // n), high))
-                        keep(np.repeat(own, s + n - high), np.tile(np.arange(high, s + n), len(own)))
-    if open_:
-        settle()
-    pairs, times = np.concatenate(done, axis=1)
-    pairs, which = np.unique(pairs, return_inverse=True)
-    return pairs // max(len(members), 1), pairs % max(len(members), 1), np.bincount(which, times, len(pairs)).astype(np.int64)
-
-
-def close(a: np.ndarray, b: np.ndarray, members: np.ndarray, sketches: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether the sketches of each pair leave it possible that the sets are linked."""
-    size, out = cells(members["band"])[a], np.zeros(len(a), bool)
-    for n in np.unique(size).tolist():
-        chosen = np.flatnonzero(size == n)
-        for part in np.array_split(chosen, (len(chosen) * n >> 22) + 1):
-            x, y = (sketches[at[k[part]][:, None] + np.arange(n)] for k in (a, b))
-            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            out[part] = 7 * apart <= members["n"][a[part]].astype(np.int64) + members["n"][b[part]]
-    return out
+    return sets.select("id", "n", "tokens").mapInArrow(name, "segment bigint, id bigint, whole boolean")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -348,14 +211,72 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(similar("x", "y")).select("a", "b"))
 
 
-def connected(labelled: DataFrame, links: DataFrame) -> DataFrame:
+def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The sets (``id``, ``label``, ...) with one label for all groups that links join."""
-    label = labelled.select("id", "label")
-    between = stored(links.join(label.withColumnsRenamed({"id": "a", "label": "x"}), "a")
+    label = labels.select("id", "label")
+    between = stored(if_small(links).join(label.withColumnsRenamed({"id": "a", "label": "x"}), "a")
                      .join(label.withColumnsRenamed({"id": "b", "label": "y"}), "b")
                      .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "links")
     groups = components(between).where("node <> label").select(F.col("node").alias("label"), F.col("label").alias("to"))
-    return labelled.join(if_small(groups), "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to")
+    return stored(labels.join(if_small(groups), "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to"), "labels")
+
+
+def contested(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of the index that can bring a link between sets of different labels.
+
+    Of segments that the same sets have, one is enough.
+    """
+    spread = (index.join(if_small(labels.select("id", "label")), "id").groupBy("segment")
+              .agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("segment"))
+    shared = stored(index.join(if_small(stored(spread, "segment-names")), "segment"), "segments")
+    unlike = (shared.groupBy("segment").agg(F.max("whole").alias("any"), F.bit_xor(F.xxhash64("id", "whole")).alias("members"), F.count(F.lit(1)).alias("size"))
+              .where("any").groupBy("members", "size").agg(F.min("segment").alias("segment")))
+    return stored(shared.join(unlike.select("segment"), "segment"), "segments")
+
+
+def fits(a: str, b: str) -> Column:
+    """Whether sets of two sizes can be linked at all."""
+    return F.expr(f"3 * greatest({a}, {b}) <= 4 * least({a}, {b})")
+
+
+def star_round(index: DataFrame, labels: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+    """Compare the most famous set of each segment with all others that have it.
+
+    Gives the index without these sets, which have met all others there, the new labels, and whether there was a link.
+    """
+    placed = index.join(if_small(labels), "id")
+    centres = placed.groupBy("segment").agg(F.max(F.struct("fame", "id", "label", "n")).alias("centre"))
+    rays = stored(placed.join(centres, "segment").where("id <> centre.id"), "rays")
+    pairs = (rays.where("label <> centre.label").where(fits("n", "centre.n"))
+             .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
+    links = stored(verified(stored(pairs, "pairs"), sets), "links")
+    left = rays.select("segment", "id", "whole")
+    return (left, labels, False) if links.isEmpty() else (left, connected(labels, links), True)
+
+
+def linked_groups(sets: DataFrame) -> DataFrame:
+    """The group (``label``) of each set ``id``.
+
+    Stars around famous sets join near copies first; what their segments still
+    leave open is compared pair by pair.
+    """
+    index = stored(segments(sets), "segments")
+    labels = sets.select("id", "n", F.col("id").alias("label"))
+    part = index.where(F.pmod("segment", F.lit(SHARES)) == 0)
+    sizes = part.groupBy("segment").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    fame = part.join(sizes, "segment").groupBy("id").agg(F.sum("size").alias("fame"))
+    labels = stored(labels.join(if_small(fame), "id", "left").fillna(0, ["fame"]), "labels")
+    for rows in (part, index):
+        left, found = contested(rows, labels), True
+        while found:
+            left, labels, found = star_round(left, labels, sets)
+            if found:
+                left = contested(left, labels)
+    placed = contested(left, labels).join(if_small(labels.drop("fame")), "id")
+    other = placed.select("segment", *(F.col(c).alias(f"{c}_") for c in ("id", "label", "n", "whole")))
+    pairs = (placed.join(other, "segment").where("id < id_ and label <> label_ and (whole or whole_)").where(fits("n", "n_"))
+             .select(F.col("id").alias("a"), F.col("id_").alias("b")).distinct())
+    return connected(labels, stored(verified(stored(pairs, "pairs"), sets), "links")).select("id", "label")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -382,14 +303,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.array([found[b - n:b].astype("<u8").tobytes() for b, n in zip(last.tolist(), size.tolist())], pa.binary())
 
     sets = stored(texts.select(F.col("name").alias("id"), "n", tokens("text").alias("tokens")), "shingle-sets")
-    plain = sets.withColumns({"label": F.col("id"), "fame": F.lit(0).cast("bigint")})
-    famous = stored(fame(segments(plain, 0)), "fame")
-    ranked = plain.drop("fame").join(if_small(famous), "id", "left").fillna(0, ["fame"])
-    labelled = ranked
-    for share, keep in enumerate(["central", "nearest", "nearest"]):
-        labelled = connected(labelled, verified(stored(candidates(segments(labelled, share), keep), "pairs"), sets))
-    labelled = connected(labelled, verified(stored(candidates(segments(labelled)), "pairs"), sets))
-    groups = labelled.where("id <> label").select(F.col("id").alias("name"), "label")
+    groups = linked_groups(sets).where("id <> label").select(F.col("id").alias("name"), "label")
 
     alone = counted.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     member = (counted.where("n > 0").join(if_small(groups), "name", "left")
