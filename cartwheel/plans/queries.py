@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.functions.columns import refresh_cycle, within_window
-from cartwheel.operators import (attribution, baskets as basket_ops, catalogue, keywords as kw,
+from cartwheel.operators import (attribution, baskets as basket_ops, bundles, catalogue, keywords as kw,
                                  mining, names, publish, ranking, recommend, resolve, support, trends)
-from cartwheel.plans import incremental, jobs
+from cartwheel.plans import incremental, jobs, releases
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.store import RunStore
 from cartwheel.session import fresh_dir, materialize
@@ -176,6 +176,13 @@ def related_items(spark: SparkSession, root: str, as_of=AS_OF, window: int = 180
     return recommend.related_items(_baskets(inp, [window]), catalogue.latest_catalogue_items(inp.items()), top)
 
 
+def top_bundles(spark: SparkSession, root: str, as_of=AS_OF, window: int = 180, min_count: int = 2, top: int = 10) -> DataFrame:
+    """The item combinations that together cover most of what each merchant's customers buy together."""
+    inp = _inputs(spark, root, as_of)
+    baskets = materialize(_baskets(inp, [window]), "baskets")
+    return bundles.top_bundles(baskets, mining.frequent_itemsets(baskets, min_count), catalogue.latest_catalogue_items(inp.items()), top)
+
+
 def rising_combinations(spark: SparkSession, root: str, as_of=AS_OF, recent_days: int = 7, history_days: int = 180,
                         min_count: int = 2) -> DataFrame:
     """Item combinations with a larger share of the recent baskets than of the earlier ones."""
@@ -675,6 +682,15 @@ def all_env_refresh(spark: SparkSession, root: str, as_of=AS_OF, level: int = 0,
     return jobs.readers_groups(ctx)
 
 
+def slot_release_job(spark: SparkSession, root: str, as_of=AS_OF, env: str | None = None, level: int = 0,
+                     min_count_floor: int = 2, target: int = config.SIZE_TARGET, trigger: int | None = None,
+                     store_root: str | None = None) -> DataFrame:
+    """Release an env's refreshed windows in one step; returns what its readers get before, during and after."""
+    ctx = _job_ctx(spark, root, "slot-release", as_of, store_root, level=level,
+                   min_count_floor=min_count_floor, target=target, trigger=trigger)
+    return releases.slot_release(ctx, [env] if env else None)
+
+
 def resume_env_refresh(spark: SparkSession, root: str, store_root: str, as_of=AS_OF, env: str = "v1",
                        level: int = 0, min_count_floor: int = 2, target: int = config.SIZE_TARGET,
                        trigger: int | None = None) -> DataFrame:

@@ -53,9 +53,9 @@ class RunStore:
         """Whether a file or folder exists."""
         return bool(self._fs(path).exists(self._path(path)))
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small text file (a marker), replacing any earlier one."""
-        out = self._fs(path).create(self._path(path), True)
+    def write_text(self, path: str, text: str, replace: bool = True) -> None:
+        """Write a small text file (a marker), replacing any earlier one or failing if there is one."""
+        out = self._fs(path).create(self._path(path), replace)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -76,6 +76,15 @@ class RunStore:
         statuses = self._fs(pattern).globStatus(self._path(pattern))
         return [] if statuses is None else [str(s.getPath().toString()) for s in statuses]
 
+    def changed(self, pattern: str) -> list[tuple[str, float]]:
+        """Paths matching a glob pattern, each with the time of its last change in seconds."""
+        statuses = self._fs(pattern).globStatus(self._path(pattern))
+        return [] if statuses is None else [(str(s.getPath().toString()), s.getModificationTime() / 1000) for s in statuses]
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the calling run has just made under a new name of its own."""
+        self._fs(folder).delete(self._path(folder), True)
+
     # ------------------------------------------------------------ runs
     def stage_dir(self, stage: str, run_date=None) -> str:
         """Folder of one stage and run date (``None``: a stage kept across dates)."""
