@@ -24,8 +24,7 @@ def components(edges: DataFrame) -> DataFrame:
     while not left.isEmpty():
         lowest = (left.select(F.col("a").alias("node"), F.col("a").alias("near")).union(left.select("b", "a"))
                   .union(left.select("a", "b")).groupBy("node").agg(F.min("near").alias("near")))
-        step = stored(lowest, "steps")
-        moves = stored(step.join(step.select(F.col("node").alias("near"), F.col("near").alias("to")), "near").select("node", "to"), "moves")
+        moves = stored(lowest.join(lowest.select(F.col("node").alias("near"), F.col("near").alias("to")), "near").select("node", "to"), "moves")
         labels = stored(labels.join(moves.withColumnRenamed("node", "label"), "label", "left")
                         .select("node", F.coalesce("to", "label").alias("label")), "labels")
         left = between(left.join(moves.withColumnsRenamed({"node": "a", "to": "x"}), "a")

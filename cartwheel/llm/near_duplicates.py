@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,9 @@ PART_BYTES = 16 << 20
 # Near copies are linked over one of so many shares of the index before all of it is compared.
 SHARES = 8
 
+# Another round of stars follows while at least one compared pair in so many was a link.
+RARE_LINKS = 10
+
 # What a set met by chance costs, in names looked up.
 CHANCE = 4
 
@@ -242,16 +246,17 @@ def fits(a: str, b: str) -> Column:
 def star_round(index: DataFrame, labels: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Compare the most famous set of each segment with all others that have it.
 
-    Gives the index without these sets, which have met all others there, the new labels, and whether there was a link.
+    Gives the index without these sets, which have met all others there, the links, and whether they are so
+    frequent that joining their groups now saves more comparisons than it costs.
     """
     placed = index.join(if_small(labels), "id")
     centres = placed.groupBy("segment").agg(F.max(F.struct("fame", "id", "label", "n")).alias("centre"))
     rays = stored(placed.join(centres, "segment").where("id <> centre.id"), "rays")
     pairs = (rays.where("label <> centre.label").where(fits("n", "centre.n"))
              .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = stored(verified(stored(pairs, "pairs"), sets), "links")
-    left = rays.select("segment", "id", "whole")
-    return (left, labels, False) if links.isEmpty() else (left, connected(labels, links), True)
+    pairs = stored(pairs, "pairs")
+    links = stored(verified(pairs, sets), "links")
+    return rays.select("segment", "id", "whole"), links, links.count() * RARE_LINKS > pairs.count()
 
 
 def linked_groups(sets: DataFrame) -> DataFrame:
@@ -266,17 +271,22 @@ def linked_groups(sets: DataFrame) -> DataFrame:
     sizes = part.groupBy("segment").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     fame = part.join(sizes, "segment").groupBy("id").agg(F.sum("size").alias("fame"))
     labels = stored(labels.join(if_small(fame), "id", "left").fillna(0, ["fame"]), "labels")
+    late = []
     for rows in (part, index):
-        left, found = contested(rows, labels), True
-        while found:
-            left, labels, found = star_round(left, labels, sets)
-            if found:
+        left, many = contested(rows, labels), True
+        while many:
+            left, links, many = star_round(left, labels, sets)
+            if many:
+                labels = connected(labels, links)
                 left = contested(left, labels)
+            else:
+                late.append(links)
     placed = contested(left, labels).join(if_small(labels.drop("fame")), "id")
     other = placed.select("segment", *(F.col(c).alias(f"{c}_") for c in ("id", "label", "n", "whole")))
     pairs = (placed.join(other, "segment").where("id < id_ and label <> label_ and (whole or whole_)").where(fits("n", "n_"))
              .select(F.col("id").alias("a"), F.col("id_").alias("b")).distinct())
-    return connected(labels, stored(verified(stored(pairs, "pairs"), sets), "links")).select("id", "label")
+    links = stored(verified(stored(pairs, "pairs"), sets), "links")
+    return connected(labels, reduce(DataFrame.union, late, links)).select("id", "label")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
