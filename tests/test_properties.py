@@ -44,6 +44,14 @@ def test_mining_equals_brute_force(spark, baskets, min_count):
                 assert got[sub] >= got[items]
 
 
+def test_more_baskets_are_mined_by_more_tasks(spark, monkeypatch):
+    baskets, seen = [[k % 7, 7 + k % 5, 12 + k % 3] for k in range(60)], []
+    monkeypatch.setattr(mining, "BASKETS_PER_TASK", 10)
+    monkeypatch.setattr(mining, "materialize", lambda df: seen.append(df.rdd.getNumPartitions()) or df.localCheckpoint())
+    assert _mined(_frame(spark, baskets).coalesce(1), 2) == _brute(baskets, 2)
+    assert seen == [6]
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(BASKETS, BASKETS)
 def test_groups_mined_together_equal_groups_mined_alone(spark, a, b):
