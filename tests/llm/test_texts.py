@@ -116,6 +116,23 @@ def test_near_duplicates(spark, rng):
     assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_pairs_are_ruled_out_without_their_full_sets(spark):
+    draw, sets = np.random.default_rng(5), []
+    for size in (1, 3, 33, 64, 400, 3000):
+        base = draw.integers(0, 2**63, size).astype(np.uint64)
+        for share in (1, 0.93, 0.9, 0.8, 0.5):  # of the first set, with as many new ones
+            kept = base[:round(size * share)]
+            sets.append(np.unique(np.concatenate([kept, draw.integers(0, 2**63, size - len(kept)).astype(np.uint64)])))
+    rows = [(i, len(x), bytearray(near_duplicates.parities(x))) for i, x in enumerate(sets)]
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))]
+    left = near_duplicates.possible_links(spark.createDataFrame(pairs, "a long, b long"),
+                                          spark.createDataFrame(rows, "id long, n long, parities binary")).collect()
+    found, common = {(r.a, r.b) for r in left}, {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+    links = {(a, b) for a, b in pairs if near_duplicates.linked(common[a, b], len(sets[a]), len(sets[b]))}
+    assert links <= found
+    assert all(common[pair] * 2 > len(sets[pair[0]]) for pair in found if len(sets[pair[0]]) > 3)
+
+
 def test_repeated_strings(spark, rng):
     def text(n):
         return "".join(rng.choice("abcdefghij klmné") for _ in range(n))
