@@ -6,7 +6,7 @@ from itertools import combinations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cartwheel.operators import mining
+from cartwheel.operators import extensions, mining
 
 BASKETS = st.lists(st.lists(st.integers(1, 7), min_size=0, max_size=5, unique=True),
                    min_size=1, max_size=12)
@@ -90,3 +90,13 @@ def test_repeated_lines_and_order_change_nothing(spark, data_dir):
     sa = {(r.env, r.window_days, tuple(r["items"])): r.freq for r in mining.frequent_itemsets(a, 2).collect()}
     sb = {(r.env, r.window_days, tuple(r["items"])): r.freq for r in mining.frequent_itemsets(b, 2).collect()}
     assert sa == sb
+
+
+def test_sets_with_many_rows_grow_item_by_item(spark):
+    baskets = [[k % 3, 3 + k % 5, 8 + k % 2, 10] for k in range(60)] + [[1, 2], [10]]
+    contents = _frame(spark, baskets).selectExpr("env", "window_days", "items", "1L as n", "2L as least")
+    for room in (0, 10, 1000):
+        tables = extensions.grown_sets(contents, 2, room)
+        found = [(tuple(r["items"]), r["freq"]) for table in tables for r in table.collect()]
+        assert len(found) == len(dict(found)) and dict(found) == _brute(baskets, 2)
+        assert (len(tables) > 2) == (room < 1000)
