@@ -133,6 +133,17 @@ def test_pairs_are_ruled_out_without_their_full_sets(spark):
     assert all(common[pair] * 2 > len(sets[pair[0]]) for pair in found if len(sets[pair[0]]) > 3)
 
 
+def test_no_part_gets_all_ledgers():
+    names, part = np.arange(8, dtype=np.uint64), np.repeat(np.arange(4), 2)
+    carriers = []
+    for source in range(8):
+        sent = repeats.messages(source, 4, part, names, part, names, [np.arange(3), np.arange(4)]).to_pylist()
+        heads = [row for row in sent if row["ledger"] is not None]
+        assert [x.tolist() for x in repeats.read_ledger(heads[0]["ledger"])] == [[0, 1, 2], [0, 1, 2, 3]]
+        carriers += [row["part"] for row in heads]
+    assert sorted(carriers) == [0, 0, 1, 1, 2, 2, 3, 3]
+
+
 def test_repeated_strings(spark, rng):
     def text(n):
         return "".join(rng.choice("abcdefghij klmné") for _ in range(n))
