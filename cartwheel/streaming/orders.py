@@ -71,17 +71,14 @@ def stream_baskets(resolved: DataFrame, as_of, log: str, checkpoint: str,
                    windows=config.WINDOWS) -> None:
     """Keep each order's basket per window as streaming state.
 
-    A streaming aggregate holds the distinct items of every (env, window,
-    order); each micro-batch emits the baskets it changed, written under its
-    batch id, so a replayed batch rewrites the same rows.
+    A streaming aggregate holds one row per order with its distinct items in
+    each window; each micro-batch emits the baskets of the orders it changed,
+    written under its batch id, so a replayed batch rewrites the same rows.
     """
-    tagged = basket_ops.window_membership(resolved, as_of, windows)
-    state = (tagged.groupBy("env", "window_days", "order_id")
-             .agg(F.collect_set("item_id").alias("items")))
+    state = basket_ops.build_baskets(resolved, as_of, windows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("env", "window_days", "order_id", F.array_sort("items").alias("items"),
-                      F.lit(batch_id).cast("bigint").alias("batch_id"))
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").partitionBy("batch_id").parquet(log))
 
     run_to_end(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
@@ -95,33 +92,13 @@ def current_baskets(spark: SparkSession, log: str) -> DataFrame:
             .agg(F.max_by("items", "batch_id").alias("items")))
 
 
-def stream_order_pairs(resolved: DataFrame, as_of, sink: str, checkpoint: str,
-                       windows=config.WINDOWS) -> None:
-    """Emit each pair of distinct items of an order once, whenever its second item arrives.
+def pair_counts(baskets: DataFrame) -> DataFrame:
+    """Number of baskets per (env, window, pair of items), items ascending.
 
-    Repeated lines are dropped by streaming de-duplication on (env, window,
-    order, item); a stream-stream self join on the order then pairs each new
-    item with the order's earlier ones.  Both keep their state in the
-    checkpoint, so a late line still pairs with the items seen before.
+    Counted from each order's latest basket, so a pair counts once however its lines arrived.
     """
-    tagged = (basket_ops.window_membership(resolved, as_of, windows)
-              .select("env", "window_days", "order_id", "item_id")
-              .dropDuplicates(["env", "window_days", "order_id", "item_id"]))
-    a = tagged.select("env", "window_days", "order_id", F.col("item_id").alias("a"))
-    b = tagged.select(F.col("env").alias("env_b"), F.col("window_days").alias("window_b"),
-                      F.col("order_id").alias("order_b"), F.col("item_id").alias("b"))
-    pairs = a.join(b, (F.col("env") == F.col("env_b")) & (F.col("window_days") == F.col("window_b"))
-                   & (F.col("order_id") == F.col("order_b")) & (F.col("a") < F.col("b")), "inner")
-    out = pairs.select("env", "window_days", "order_id", F.array("a", "b").alias("items"))
-    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-
-
-def pair_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Number of orders per (env, window, item pair) in a pair sink.
-
-    Counting distinct orders makes a replayed write harmless.
-    """
-    schema = "env string, window_days int, order_id bigint, items array<bigint>"
-    return (scan_optional(spark, sink, schema)
-            .groupBy("env", "window_days", "items")
-            .agg(F.count_distinct("order_id").cast("bigint").alias("freq")))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return (baskets.where(F.size("items") > 1).select("env", "window_days", "items", F.posexplode("items").alias("at", "a"))
+            .select("env", "window_days", "a", F.explode(later).alias("b"))
+            .groupBy("env", "window_days", "a", "b").agg(F.count(F.lit(1)).alias("freq"))
+            .select("env", "window_days", F.array("a", "b").alias("items"), "freq"))

@@ -75,3 +75,9 @@ def test_stream_pair_counts_equal_pair_supports(spark, root, work_dir):
     got = q.stream_pair_counts(spark, root, lines_source=incoming, work_dir=state, files_per_batch=1)
     want = duck_rows(reference_sql("stream_pair_counts"), root, got.columns)
     assert not diff(spark_rows(got), want)
+
+
+def test_pair_counts_keep_one_row_per_order(spark, root, work_dir):
+    q.stream_pair_counts(spark, root, work_dir=work_dir)
+    kept = spark.read.format("statestore").load(f"{work_dir}/checkpoint")
+    assert kept.count() == q.order_items(spark, root).select("env", "order_id").distinct().count()
