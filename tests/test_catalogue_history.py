@@ -57,6 +57,19 @@ def test_nearest_names(spark, rng):
     assert spark_rows(found, digits=None) == want
 
 
+def test_names_compared_in_several_blocks_in_steps(spark, rng, monkeypatch):
+    monkeypatch.setattr(names, "BLOCK_NAMES", 20)
+    items = sorted({("x", "".join(rng.choice("abcde") for _ in range(rng.randrange(4, 9)))) for _ in range(90)})
+    lines = [("x", "".join(rng.choice("abcde") for _ in range(6)) + "f") for _ in range(50)]
+    want = set()
+    for _, listed in lines:
+        near = sorted((-1 + edits(listed, item) / max(len(listed), len(item)), item) for _, item in items
+                      if 10 * edits(listed, item) <= 5 * max(len(listed), len(item)))
+        want |= {(listed, item, rank) for rank, (_, item) in enumerate(near[:2], 1)}
+    found = names.name_corrections(spark.createDataFrame(lines, "env string, listed_name string"), spark.createDataFrame(items, "env string, item_name string"), 0.5, 2)
+    assert {(r.listed_name, r.item_name, r.rank) for r in found.collect()} == want
+
+
 def test_every_rule_follows_from_a_multi_item_rule(spark, rng):
     baskets = [sorted(rng.sample(range(1, 8), rng.randrange(1, 6))) for _ in range(25)]
     count = Counter(part for x in baskets for n in range(1, len(x) + 1) for part in combinations(x, n))
