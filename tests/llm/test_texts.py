@@ -133,6 +133,20 @@ def test_pairs_are_ruled_out_without_their_full_sets(spark):
     assert all(common[pair] * 2 > len(sets[pair[0]]) for pair in found if len(sets[pair[0]]) > 3)
 
 
+def test_a_passage_of_many_documents_is_not_looked_up(spark):
+    draw, sets = np.random.default_rng(5), []
+    passage = draw.integers(0, 2**63, 60)
+    for _ in range(40):
+        own = np.concatenate([passage, draw.integers(0, 2**63, 40)])
+        sets += [own, np.append(own[:-5], draw.integers(0, 2**63, 5))]
+    rows = [(i, len(x), bytearray(np.sort(x).astype("<u8").tobytes())) for i, x in enumerate(sets)]
+    index = near_duplicates.rarest_shingles(spark.createDataFrame(rows, "id long, n long, tokens binary")).collect()
+    names: dict[int, set[int]] = {}
+    for r in index:
+        names.setdefault(r.name, set()).add(r.id)
+    assert sorted({tuple(sorted(x)) for x in names.values()}) == [(i, i + 1) for i in range(0, 80, 2)]
+
+
 def test_no_part_gets_all_ledgers():
     names, part = np.arange(8, dtype=np.uint64), np.repeat(np.arange(4), 2)
     carriers = []
