@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartwheel.operators import attribution
 from cartwheel.plans import queries as q
 
 
@@ -55,3 +56,18 @@ def test_shuffle_joins_give_the_same_rows(spark, root, name):
             else:
                 spark.conf.set(k, v)
     assert broadcast == shuffled
+
+
+def test_all_tenant_shards_share_one_grouping(spark):
+    schema = "env string, window_days int, items array<bigint>, freq bigint, item_id bigint, tenant_id bigint, keywords array<string>"
+    members = spark.createDataFrame([
+        (None, 7, [1, 2], 3, 1, 4, ["tea", ""]), (None, 7, [1, 2], 3, 2, 4, ["cup", "tea"]),
+        ("v1", 7, [1, 3], 2, 1, 4, ["tea"]), ("v1", 7, [1, 3], 2, 3, 3, None),
+        ("v1", 7, [4, 5], 2, 4, 3, ["pen"]), ("v1", 7, [4, 5], 2, 5, 6, ["ink"]),
+        ("v1", 7, [4, 6], 2, 4, 3, ["pen"]), ("v1", 7, [4, 6], 2, 5, 6, ["ink"]), ("v1", 7, [4, 6], 2, 6, -1, ["cap"]),
+        ("v1", 7, [9], 2, 9, None, None),
+        ("v1", 7, [8], 2, 8, 5, ["jar"]), ("v1", 7, [8], 2, 8, 5, ["jar"])], schema)
+    claimed = attribution.attributed_itemsets_sharded(members)
+    assert _plan(claimed).count("Exchange hashpartitioning") == 1
+    assert {(r.env, *r["items"]): (r.tenant_id, r.keywords) for r in claimed.collect()} == {
+        (None, 1, 2): (4, ["cup", "tea"]), ("v1", 1, 3): (3, []), ("v1", 4, 6): (-1, ["cap"]), ("v1", 8): (5, ["jar"])}
