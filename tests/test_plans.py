@@ -71,3 +71,14 @@ def test_all_tenant_shards_share_one_grouping(spark):
     assert _plan(claimed).count("Exchange hashpartitioning") == 1
     assert {(r.env, *r["items"]): (r.tenant_id, r.keywords) for r in claimed.collect()} == {
         (None, 1, 2): (4, ["cup", "tea"]), ("v1", 1, 3): (3, []), ("v1", 4, 6): (-1, ["cap"]), ("v1", 8): (5, ["jar"])}
+
+
+def test_rules_keep_their_rank_when_attributed(spark):
+    rules = spark.createDataFrame(
+        [("v1", 180, [1], [2], 0.5, 1), ("v1", 180, [1, 2], [3], 0.5, 2), ("v1", 180, [1], [9], None, 3)],
+        "env string, window_days int, antecedent array<bigint>, consequent array<bigint>, confidence double, rank int")
+    latest = spark.createDataFrame([("v1", 1, 7), ("v1", 2, 7), ("v1", 3, 8), ("v1", 9, None), (None, 1, 8)],
+                                   "env string, item_id bigint, tenant_id bigint")
+    owned = attribution.attributed_rules(attribution.rule_members(rules, attribution.member_lookup(latest)))
+    assert sorted((r["rank"], r.confidence, r.tenant_id, r.same_tenant) for r in owned.collect()) == [
+        (1, 0.5, 7, True), (2, 0.5, None, False), (3, None, None, False)]
