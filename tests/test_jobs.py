@@ -117,3 +117,15 @@ def test_basket_text_at_most_twenty_files(spark, root, work_dir):
     formats.write_baskets(q.baskets(spark, root), f"{work_dir}/b")
     for folder in glob.glob(f"{work_dir}/b/env=*/window_days=*"):
         assert len(glob.glob(f"{folder}/part-*")) <= 20
+
+
+def test_baskets_counted_by_content_give_the_same_itemsets(spark):
+    rows = [("v1", 7, [1, 2])] * 3 + [("v1", 7, [2, 1]), ("v1", 7, [3]), ("v1", 30, [3]), ("v1", 30, []), (None, 7, [5]), (None, 7, [5])]
+    baskets = spark.createDataFrame(rows, "env string, window_days int, items array<bigint>")
+    contents = jobs.mining.alike_baskets(baskets)
+    counts = jobs.basket_ops.basket_counts(contents)
+    assert spark_rows(counts) == spark_rows(jobs.basket_ops.basket_counts(baskets))
+    wanted = counts.withColumn("min_count", F.lit(2).cast("bigint"))
+    got = jobs.mining.frequent_itemsets(contents, wanted)
+    assert spark_rows(got) == spark_rows(jobs.mining.frequent_itemsets(baskets, 2))
+    assert {(r.env, *r["items"]): r.freq for r in got.collect()} == {("v1", 1): 4, ("v1", 2): 4, ("v1", 1, 2): 4}
